@@ -21,7 +21,6 @@ from pyspark.sql import types as T
 # Rows numbered by one window task, and the most ranges a table is split into.
 ROWS_PER_RANGE = 4_000_000
 MAX_RANGES = 4096
-_QUANTILE_GRID = 1024
 
 
 def _range_tree(col: Column, bounds: list, lo: int, hi: int) -> Column:
@@ -35,29 +34,22 @@ def _range_tree(col: Column, bounds: list, lo: int, hi: int) -> Column:
 
 
 def _leading_ranges(df: DataFrame, lead: str, rows_per_range: int) -> Column:
-    """A range label for each row, from one pass computing the row count and quantiles."""
+    """A range label for each row: one count, then (for large inputs) one quantile pass."""
+    n = df.count()
+    ranges = max(1, min(MAX_RANGES, math.ceil(n / rows_per_range)))
+    if ranges == 1:
+        return F.lit(0)
     dtype = df.schema[lead].dataType
     numeric = isinstance(dtype, T.NumericType) and not isinstance(dtype, T.DecimalType)
+    probs = [i / ranges for i in range(1, ranges)]
     if numeric:
-        grid = [i / _QUANTILE_GRID for i in range(1, _QUANTILE_GRID)]
-        row = df.agg(
-            F.count(F.lit(1)).alias("n"),
-            F.percentile_approx(F.col(lead).cast("double"), grid, 10000).alias("q"),
-        ).first()
-        n, qs = row["n"], row["q"] or []
+        qs = df.agg(F.percentile_approx(F.col(lead).cast("double"), probs, 10000)).first()[0] or []
     else:
-        n, qs = df.count(), []
-    ranges = max(1, min(MAX_RANGES, math.ceil(n / rows_per_range)))
-    if ranges == 1:
-        return F.lit(0)
-    if not numeric or not qs:
         frac = min(1.0, 50.0 * ranges / max(n, 1))
         sample = sorted(
             r[0] for r in df.select(lead).where(F.col(lead).isNotNull()).sample(frac, 17).collect()
         )
-        qs = [sample[(i * len(sample)) // ranges] for i in range(1, ranges)] if sample else []
-    else:
-        qs = [qs[(i * len(qs)) // ranges] for i in range(1, ranges)]
+        qs = [sample[int(p * len(sample))] for p in probs] if sample else []
     bounds = sorted(set(qs))
     col = F.col(lead).cast("double") if numeric else F.col(lead)
     return F.when(F.col(lead).isNull(), F.lit(0)).otherwise(_range_tree(col, bounds, 0, len(bounds)))

@@ -285,3 +285,179 @@ def latest_customer_changes(spark: SparkSession, folder: str) -> DataFrame:
     feed = read_table(spark, folder, "buyer_updates")
     latest = last_per_key(feed, ["customer_id"], ["changed_at", "change_id"])
     return latest.select("customer_id", *[c for c in feed.columns if c != "customer_id"])
+
+
+# Reference SQL for the reports above, over views named like the stored tables.
+# Each states the same result in plain SQL, so tests can compare the two.
+
+DISTINCT_LINES_SQL = """
+SELECT * FROM order_lines
+QUALIFY row_number() OVER (PARTITION BY order_detail_id ORDER BY landing_file) = 1
+"""
+
+CATEGORY_SALES_BY_MONTH_SQL = """
+SELECT month(l.order_date) AS month_of_year, monthname(l.order_date) AS month_name,
+       p.category, count(*) AS product_count
+FROM order_lines l JOIN products p USING (product_id)
+WHERE l.order_date IS NOT NULL
+  AND l.customer_id IN (SELECT customer_id FROM buyers)
+  AND l.employee_id IN (SELECT contact_id FROM contacts WHERE contact_kind = 'employee')
+GROUP BY ALL
+"""
+
+TOP_PRICED_PRODUCTS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY list_price DESC, product_id) AS INT) AS rank,
+       product_id, product_name, list_price
+FROM products QUALIFY rank <= 10
+"""
+
+PRICE_EXTREMES_SQL = """
+SELECT 'max' AS extreme, product_id, product_name, list_price FROM products
+WHERE list_price = (SELECT max(list_price) FROM products)
+UNION ALL
+SELECT 'min', product_id, product_name, list_price FROM products
+WHERE list_price = (SELECT min(list_price) FROM products)
+"""
+
+ABOVE_AVERAGE_PRODUCTS_SQL = """
+SELECT product_id, product_name, list_price FROM products
+WHERE list_price > (SELECT avg(list_price) FROM products)
+"""
+
+CATEGORY_STOCK_STATUS_SQL = """
+SELECT category,
+       count(*) FILTER (WHERE NOT discontinued) AS current_count,
+       count(*) FILTER (WHERE discontinued) AS discontinued_count,
+       count(*) FILTER (WHERE reorder_level <= 0.2 * target_level) AS low_reorder_count
+FROM products GROUP BY category
+"""
+
+PRODUCT_SUPPLIER_LIST_SQL = """
+WITH pieces AS (
+  SELECT product_id, product_name, category,
+         trim(unnest(string_split(supplier_ids, ';'))) AS piece
+  FROM products WHERE supplier_ids IS NOT NULL)
+SELECT DISTINCT p.product_id, p.product_name, p.category, TRY_CAST(p.piece AS BIGINT) AS supplier_id,
+       c.company AS supplier_company, c.country_region AS supplier_country
+FROM pieces p LEFT JOIN contacts c
+  ON c.contact_id = TRY_CAST(p.piece AS BIGINT) AND c.contact_kind = 'supplier'
+WHERE p.piece <> '' AND TRY_CAST(p.piece AS BIGINT) IS NOT NULL
+"""
+
+CUSTOMER_ORDER_COUNTS_SQL = """
+WITH o AS (SELECT DISTINCT order_id, customer_id FROM order_lines)
+SELECT b.customer_id, b.company, count(o.order_id) AS order_count, count(*) AS joined_rows
+FROM buyers b LEFT JOIN o USING (customer_id) GROUP BY b.customer_id, b.company
+"""
+
+ORPHAN_CUSTOMER_ORDERS_SQL = """
+SELECT order_id, customer_id, count(*) AS line_rows FROM order_lines
+WHERE customer_id NOT IN (SELECT customer_id FROM buyers) GROUP BY ALL
+"""
+
+SALES_BY_CUSTOMER_SQL = f"""
+WITH l AS ({DISTINCT_LINES_SQL})
+SELECT b.last_name, sum(l.quantity) AS total_quantity, sum(l.unit_price) AS total_unit_price
+FROM l JOIN buyers b USING (customer_id) GROUP BY b.last_name
+"""
+
+SHIPPING_BY_SHIPPER_SQL = """
+WITH o AS (SELECT order_id, shipper_id, max(shipping_fee) AS fee FROM order_lines
+           WHERE shipper_id IS NOT NULL GROUP BY ALL)
+SELECT o.shipper_id, c.company, count(*) AS order_count, sum(o.fee) AS total_shipping_fee
+FROM o LEFT JOIN contacts c ON c.contact_id = o.shipper_id AND c.contact_kind = 'shipper'
+GROUP BY ALL
+"""
+
+CUSTOMER_MONTHLY_LINE_COUNTS_SQL = """
+SELECT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS month, count(*) AS line_count,
+       CAST(sum(count(*)) OVER (PARTITION BY customer_id) AS BIGINT) AS customer_total
+FROM order_lines WHERE order_date IS NOT NULL GROUP BY 1, 2
+"""
+
+BEST_CUSTOMERS_SQL = f"""
+WITH l AS ({DISTINCT_LINES_SQL}),
+t AS (SELECT customer_id, CAST(floor(sum(quantity)) AS BIGINT) AS total_units FROM l GROUP BY customer_id)
+SELECT t.customer_id, b.company, t.total_units FROM t LEFT JOIN buyers b USING (customer_id)
+WHERE t.total_units >= 750
+"""
+
+ORDERS_SQL = """
+SELECT DISTINCT customer_id, order_id, order_date FROM order_lines WHERE order_date IS NOT NULL
+"""
+
+LATEST_ORDERS_PER_CUSTOMER_SQL = f"""
+WITH o AS ({ORDERS_SQL})
+SELECT customer_id, order_id, order_date FROM o
+QUALIFY order_date = max(order_date) OVER (PARTITION BY customer_id)
+"""
+
+LATEST_ORDER_PER_CUSTOMER_SQL = f"""
+WITH o AS ({ORDERS_SQL})
+SELECT customer_id, order_id, order_date FROM o
+QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY order_date DESC, order_id DESC) = 1
+"""
+
+TOP_PRODUCTS_BY_REVENUE_SQL = f"""
+WITH l AS ({DISTINCT_LINES_SQL}),
+r AS (SELECT product_id, sum(quantity * unit_price * (1 - discount)) AS revenue FROM l
+      WHERE quantity IS NOT NULL AND unit_price IS NOT NULL AND discount IS NOT NULL
+      GROUP BY product_id)
+SELECT CAST(row_number() OVER (ORDER BY r.revenue DESC, r.product_id) AS INT) AS rank,
+       r.product_id, p.product_name, r.revenue
+FROM r LEFT JOIN products p USING (product_id) QUALIFY rank <= 10
+"""
+
+CITY_SET_OPERATIONS_SQL = """
+SELECT 'union' AS set_op, city FROM (SELECT city FROM buyers UNION SELECT city FROM contacts)
+UNION ALL SELECT 'intersect', city FROM (SELECT city FROM buyers INTERSECT SELECT city FROM contacts)
+UNION ALL SELECT 'buyers_only', city FROM (SELECT city FROM buyers EXCEPT SELECT city FROM contacts)
+UNION ALL SELECT 'contacts_only', city FROM (SELECT city FROM contacts EXCEPT SELECT city FROM buyers)
+"""
+
+DAILY_ORDER_SPINE_SQL = """
+WITH b AS (SELECT min(CAST(order_date AS DATE)) AS lo, max(CAST(order_date AS DATE)) AS hi FROM order_lines),
+s AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS day FROM b),
+c AS (SELECT CAST(order_date AS DATE) AS day, count(DISTINCT order_id) AS n FROM order_lines
+      WHERE order_date IS NOT NULL GROUP BY 1)
+SELECT s.day, coalesce(c.n, 0) AS order_count, last_day(s.day) AS month_end FROM s LEFT JOIN c USING (day)
+"""
+
+ORDER_CONSTRAINT_VIOLATIONS_SQL = """
+WITH l AS (
+  SELECT *, customer_id IN (SELECT customer_id FROM buyers) AS kc,
+         product_id IN (SELECT product_id FROM products) AS kp,
+         coalesce(employee_id IN (SELECT contact_id FROM contacts WHERE contact_kind = 'employee'), false) AS ke
+  FROM order_lines),
+v AS (
+  SELECT order_detail_id, 'null_order_date' AS violation FROM l WHERE order_date IS NULL
+  UNION ALL SELECT order_detail_id, 'null_quantity' FROM l WHERE quantity IS NULL
+  UNION ALL SELECT order_detail_id, 'null_employee' FROM l WHERE employee_id IS NULL
+  UNION ALL SELECT order_detail_id, 'unknown_customer' FROM l WHERE NOT kc
+  UNION ALL SELECT order_detail_id, 'unknown_product' FROM l WHERE NOT kp
+  UNION ALL SELECT order_detail_id, 'unknown_employee' FROM l WHERE employee_id IS NOT NULL AND NOT ke)
+SELECT order_detail_id, violation, count(*) AS rows FROM v GROUP BY ALL
+UNION ALL
+SELECT order_detail_id, 'duplicate_key', count(*) FROM order_lines GROUP BY order_detail_id HAVING count(*) > 1
+"""
+
+NEGATIVE_QUANTITY_FILTER_SQL = """
+SELECT order_detail_id, landing_file, quantity FROM order_lines WHERE quantity IS NULL OR quantity >= 0
+"""
+
+ORDER_BATCH_EXPORT_SQL = """
+SELECT CAST(floor(order_id / 1000000) * 1000000 AS BIGINT) AS batch_start, count(*) AS row_count,
+       min(order_id) AS min_order_id, max(order_id) AS max_order_id
+FROM order_lines GROUP BY 1
+"""
+
+CHANGED_CUSTOMERS_SINCE_SQL = """
+SELECT DISTINCT * FROM buyer_updates WHERE changed_at > TIMESTAMP '2025-07-01 00:00:00'
+"""
+
+LATEST_CUSTOMER_CHANGES_SQL = """
+SELECT customer_id, change_id, company, last_name, first_name, email_address, business_phone,
+       address, city, state_province, zip_postal_code, country_region, changed_at
+FROM buyer_updates
+QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY changed_at DESC, change_id DESC) = 1
+"""

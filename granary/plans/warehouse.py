@@ -227,3 +227,133 @@ def order_date_key_integration(spark: SparkSession, folder: str) -> DataFrame:
     filled = filled.select("order_detail_id", "landing_file", "order_date", "order_date_key",
                            "shipped_date", "shipped_date_key", "paid_date", "paid_date_key")
     return materialize(spark, filled, "order_lines_with_date_keys")
+
+
+# Reference SQL for the warehouse jobs, over views named like the stored tables.
+
+DISTINCT_FIRST_LANDING_SQL = """
+SELECT * FROM {table}
+QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY landing_file) = 1
+"""
+
+PRODUCT_DIMENSION_SQL = """
+SELECT row_number() OVER (ORDER BY product_id) AS product_key, product_id, product_code, product_name,
+       category, quantity_per_unit, standard_cost, list_price, reorder_level, target_level,
+       minimum_reorder_quantity, discontinued
+FROM products
+"""
+
+CUSTOMER_DIMENSION_SQL = """
+SELECT row_number() OVER (ORDER BY customer_id) AS customer_key, customer_id, company, last_name,
+       first_name, job_title, business_phone, fax_number, address, city, state_province,
+       zip_postal_code, country_region
+FROM buyers
+"""
+
+EMPLOYEE_DIMENSION_SQL = """
+SELECT row_number() OVER (ORDER BY contact_id) AS employee_key, contact_id AS employee_id,
+       nullif(last_name, 'NULL') AS last_name, nullif(first_name, 'NULL') AS first_name,
+       nullif(email_address, 'NULL') AS email_address, nullif(job_title, 'NULL') AS job_title,
+       nullif(business_phone, 'NULL') AS business_phone, nullif(home_phone, 'NULL') AS home_phone,
+       nullif(mobile_phone, 'NULL') AS mobile_phone, nullif(fax_number, 'NULL') AS fax_number,
+       nullif(address, 'NULL') AS address, nullif(city, 'NULL') AS city,
+       nullif(state_province, 'NULL') AS state_province, nullif(zip_postal_code, 'NULL') AS zip_postal_code,
+       nullif(country_region, 'NULL') AS country_region, nullif(web_page, 'NULL') AS web_page,
+       nullif(notes, 'NULL') AS notes
+FROM contacts WHERE contact_kind = 'employee'
+"""
+
+DATE_DIMENSION_SQL = """
+WITH b AS (SELECT min(CAST(order_date AS DATE)) AS lo, max(CAST(order_date AS DATE)) AS hi FROM order_lines),
+s AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS d FROM b),
+f AS (SELECT d, CAST(d + INTERVAL 6 MONTH AS DATE) AS fd FROM s)
+SELECT CAST(strftime(d, '%Y%m%d') AS INT) AS date_key, d AS full_date,
+       strftime(d, '%Y/%m/%d') AS date_name, strftime(d, '%m/%d/%Y') AS date_name_us,
+       strftime(d, '%d/%m/%Y') AS date_name_eu, CAST(dayofweek(d) + 1 AS INT) AS day_of_week,
+       dayname(d) AS day_name_of_week, CAST(day(d) AS INT) AS day_of_month,
+       CAST(dayofyear(d) AS INT) AS day_of_year,
+       CASE WHEN dayofweek(d) IN (0, 6) THEN 'Weekend' ELSE 'Weekday' END AS weekday_weekend,
+       CAST(weekofyear(d) AS INT) AS week_of_year, monthname(d) AS month_name,
+       CAST(month(d) AS INT) AS month_of_year,
+       CASE WHEN last_day(d) = d THEN 'Y' ELSE 'N' END AS is_last_day_of_month,
+       CAST(quarter(d) AS INT) AS calendar_quarter, CAST(year(d) AS INT) AS calendar_year,
+       strftime(d, '%Y-%m') AS calendar_year_month, strftime(d, '%Y') || 'Q' || quarter(d) AS calendar_year_qtr,
+       CAST(month(fd) AS INT) AS fiscal_month_of_year, CAST(quarter(fd) AS INT) AS fiscal_quarter,
+       CAST(year(fd) AS INT) AS fiscal_year, strftime(fd, '%Y-%m') AS fiscal_year_month,
+       strftime(fd, '%Y') || 'Q' || quarter(fd) AS fiscal_year_qtr
+FROM f
+"""
+
+ORDER_FACT_SQL = """
+WITH l AS (SELECT * FROM order_lines
+           QUALIFY row_number() OVER (PARTITION BY order_detail_id ORDER BY landing_file) = 1),
+c AS (SELECT customer_id, row_number() OVER (ORDER BY customer_id) AS customer_key FROM buyers),
+e AS (SELECT contact_id, row_number() OVER (ORDER BY contact_id) AS employee_key FROM contacts
+      WHERE contact_kind = 'employee'),
+p AS (SELECT product_id, row_number() OVER (ORDER BY product_id) AS product_key FROM products),
+s AS (SELECT contact_id, row_number() OVER (ORDER BY contact_id) AS shipper_key FROM contacts
+      WHERE contact_kind = 'shipper'),
+f AS (
+  SELECT l.order_id, l.order_detail_id, c.customer_key, e.employee_key, p.product_key, s.shipper_key,
+         CAST(strftime(l.order_date, '%Y%m%d') AS INT) AS order_date_key,
+         CAST(strftime(l.paid_date, '%Y%m%d') AS INT) AS paid_date_key,
+         CAST(strftime(l.shipped_date, '%Y%m%d') AS INT) AS shipped_date_key,
+         l.quantity, l.unit_price, l.discount, l.shipping_fee, l.taxes, l.tax_rate,
+         l.payment_type, l.order_status, l.order_details_status
+  FROM l JOIN c ON c.customer_id = l.customer_id JOIN e ON e.contact_id = l.employee_id
+  JOIN p ON p.product_id = l.product_id LEFT JOIN s ON s.contact_id = l.shipper_id)
+SELECT row_number() OVER (ORDER BY order_detail_id) AS fact_order_key, * FROM f
+"""
+
+INVENTORY_FACT_SQL = """
+WITH m AS (SELECT * FROM stock_moves
+           QUALIFY row_number() OVER (PARTITION BY inventory_transaction_id ORDER BY landing_file) = 1),
+p AS (SELECT product_id, row_number() OVER (ORDER BY product_id) AS product_key FROM products)
+SELECT m.inventory_transaction_id, p.product_key, m.transaction_type,
+       CAST(strftime(m.transaction_created_date, '%Y%m%d') AS INT) AS created_date_key,
+       CAST(strftime(m.transaction_modified_date, '%Y%m%d') AS INT) AS modified_date_key, m.quantity
+FROM m JOIN p USING (product_id)
+"""
+
+PURCHASE_FACT_SQL = """
+WITH l AS (SELECT * FROM purchase_lines
+           QUALIFY row_number() OVER (PARTITION BY purchase_order_detail_id ORDER BY landing_file) = 1),
+e AS (SELECT contact_id, row_number() OVER (ORDER BY contact_id) AS k FROM contacts
+      WHERE contact_kind = 'employee'),
+s AS (SELECT contact_id, row_number() OVER (ORDER BY contact_id) AS k FROM contacts
+      WHERE contact_kind = 'supplier'),
+p AS (SELECT product_id, row_number() OVER (ORDER BY product_id) AS product_key FROM products)
+SELECT l.purchase_order_id, l.purchase_order_detail_id, p.product_key, s.k AS supplier_key,
+       ec.k AS created_by_key, ea.k AS approved_by_key, es.k AS submitted_by_key,
+       CAST(strftime(l.submitted_date, '%Y%m%d') AS INT) AS submitted_date_key,
+       CAST(strftime(l.creation_date, '%Y%m%d') AS INT) AS creation_date_key,
+       CAST(strftime(l.approved_date, '%Y%m%d') AS INT) AS approved_date_key,
+       CAST(strftime(l.date_received, '%Y%m%d') AS INT) AS received_date_key,
+       l.inventory_id, l.posted_to_inventory, l.quantity, l.unit_cost, l.shipping_fee, l.taxes,
+       l.payment_amount, l.payment_method, l.purchase_order_status
+FROM l JOIN p USING (product_id)
+LEFT JOIN s ON s.contact_id = l.supplier_id
+LEFT JOIN e ec ON ec.contact_id = l.created_by
+LEFT JOIN e ea ON ea.contact_id = l.approved_by
+LEFT JOIN e es ON es.contact_id = l.submitted_by
+"""
+
+PURCHASE_INVENTORY_LINK_SQL = """
+WITH l AS (SELECT * FROM purchase_lines
+           QUALIFY row_number() OVER (PARTITION BY purchase_order_detail_id ORDER BY landing_file) = 1),
+m AS (SELECT inventory_transaction_id FROM stock_moves WHERE product_id IN (SELECT product_id FROM products)
+      GROUP BY inventory_transaction_id),
+k AS (SELECT inventory_transaction_id, row_number() OVER (ORDER BY inventory_transaction_id) AS inventory_fact_key FROM m)
+SELECT l.purchase_order_id, l.purchase_order_detail_id, l.product_id, l.inventory_id, k.inventory_fact_key,
+       l.quantity, l.unit_cost
+FROM l LEFT JOIN k ON k.inventory_transaction_id = l.inventory_id
+"""
+
+ORDER_DATE_KEY_INTEGRATION_SQL = """
+WITH b AS (SELECT min(CAST(order_date AS DATE)) AS lo, max(CAST(order_date AS DATE)) AS hi FROM order_lines)
+SELECT order_detail_id, landing_file,
+       order_date, CASE WHEN CAST(order_date AS DATE) BETWEEN lo AND hi THEN CAST(strftime(order_date, '%Y%m%d') AS INT) END AS order_date_key,
+       shipped_date, CASE WHEN CAST(shipped_date AS DATE) BETWEEN lo AND hi THEN CAST(strftime(shipped_date, '%Y%m%d') AS INT) END AS shipped_date_key,
+       paid_date, CASE WHEN CAST(paid_date AS DATE) BETWEEN lo AND hi THEN CAST(strftime(paid_date, '%Y%m%d') AS INT) END AS paid_date_key
+FROM order_lines, b
+"""
