@@ -31,10 +31,12 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None, header:
 
 
 def read_json(spark: SparkSession, path: str, schema: str | None = None,
-              multiline: bool = False) -> DataFrame:
+              multiline: bool = False, timestamp_format: str | None = None) -> DataFrame:
     """JSON lines, or one array (or object) per file with ``multiline``."""
     use_utc(spark)
     reader = spark.read.option("multiLine", multiline)
+    if timestamp_format:
+        reader = reader.option("timestampFormat", timestamp_format)
     if schema:
         reader = reader.schema(schema)
     return reader.json(path)
