@@ -345,9 +345,10 @@ WHERE fare IS NULL OR fare BETWEEN p5 AND p95
 
 FARE_CLAMPS_SQL = f"""
 WITH s AS ({FARE_STATS_SQL})
-SELECT passenger_id, least(greatest(fare, p5), p95) AS fare_winsor,
-       least(greatest(fare, q1 - 3 * (q3 - q1)), q3 + 3 * (q3 - q1)) AS fare_iqr_cap,
-       least(greatest(fare, mean - 3 * sd), mean + 3 * sd) AS fare_gauss_cap
+SELECT passenger_id, CASE WHEN fare IS NOT NULL THEN least(greatest(fare, p5), p95) END AS fare_winsor,
+       CASE WHEN fare IS NOT NULL THEN least(greatest(fare, q1 - 3 * (q3 - q1)), q3 + 3 * (q3 - q1)) END
+         AS fare_iqr_cap,
+       CASE WHEN fare IS NOT NULL THEN least(greatest(fare, mean - 3 * sd), mean + 3 * sd) END AS fare_gauss_cap
 FROM passengers, s
 """
 

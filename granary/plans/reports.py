@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from granary.operators.dimensions import day_spine
 from granary.operators.keys import all_latest_per_key, distinct_first_landing, last_per_key
 from granary.operators.maintenance import check_unique
+from granary.plans.warehouse import first_landing_sql
 from granary.session import join_small, run_folder
 from granary.sources.files import export_key_ranges
 from granary.sources.tables import read_table
@@ -290,10 +291,7 @@ def latest_customer_changes(spark: SparkSession, folder: str) -> DataFrame:
 # Reference SQL for the reports above, over views named like the stored tables.
 # Each states the same result in plain SQL, so tests can compare the two.
 
-DISTINCT_LINES_SQL = """
-SELECT * FROM order_lines
-QUALIFY row_number() OVER (PARTITION BY order_detail_id ORDER BY landing_file) = 1
-"""
+DISTINCT_LINES_SQL = first_landing_sql("order_lines", "order_detail_id")
 
 CATEGORY_SALES_BY_MONTH_SQL = """
 SELECT month(l.order_date) AS month_of_year, monthname(l.order_date) AS month_name,

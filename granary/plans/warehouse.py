@@ -231,10 +231,28 @@ def order_date_key_integration(spark: SparkSession, folder: str) -> DataFrame:
 
 # Reference SQL for the warehouse jobs, over views named like the stored tables.
 
-DISTINCT_FIRST_LANDING_SQL = """
-SELECT * FROM {table}
-QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY landing_file) = 1
-"""
+LANDED_COLUMNS = {
+    "order_lines": ["order_id", "order_detail_id", "customer_id", "employee_id", "product_id", "shipper_id",
+                    "order_date", "paid_date", "shipped_date", "payment_type", "quantity", "unit_price",
+                    "discount", "shipping_fee", "taxes", "tax_rate", "order_status", "order_details_status",
+                    "landing_file"],
+    "stock_moves": ["inventory_transaction_id", "transaction_type", "transaction_created_date",
+                    "transaction_modified_date", "product_id", "quantity", "comments", "landing_file"],
+    "purchase_lines": ["purchase_order_id", "purchase_order_detail_id", "product_id", "supplier_id",
+                       "inventory_id", "created_by", "approved_by", "submitted_by", "posted_to_inventory",
+                       "submitted_date", "creation_date", "approved_date", "date_received", "quantity",
+                       "unit_cost", "shipping_fee", "taxes", "payment_amount", "payment_method",
+                       "purchase_order_status", "landing_file"],
+}
+
+
+def first_landing_sql(table: str, key: str) -> str:
+    """One row per ``key`` from its earliest landing file; copies in that file tie-break on the whole row."""
+    rest = [c for c in LANDED_COLUMNS[table] if c not in (key, "landing_file")]
+    order = ", ".join(["landing_file"] + [f"{c} ASC NULLS FIRST" for c in rest])
+    return (f"SELECT * FROM {table} "
+            f"QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {order}) = 1")
+
 
 PRODUCT_DIMENSION_SQL = """
 SELECT row_number() OVER (ORDER BY product_id) AS product_key, product_id, product_code, product_name,
@@ -284,9 +302,8 @@ SELECT CAST(strftime(d, '%Y%m%d') AS INT) AS date_key, d AS full_date,
 FROM f
 """
 
-ORDER_FACT_SQL = """
-WITH l AS (SELECT * FROM order_lines
-           QUALIFY row_number() OVER (PARTITION BY order_detail_id ORDER BY landing_file) = 1),
+ORDER_FACT_SQL = f"""
+WITH l AS ({first_landing_sql("order_lines", "order_detail_id")}),
 c AS (SELECT customer_id, row_number() OVER (ORDER BY customer_id) AS customer_key FROM buyers),
 e AS (SELECT contact_id, row_number() OVER (ORDER BY contact_id) AS employee_key FROM contacts
       WHERE contact_kind = 'employee'),
@@ -305,9 +322,8 @@ f AS (
 SELECT row_number() OVER (ORDER BY order_detail_id) AS fact_order_key, * FROM f
 """
 
-INVENTORY_FACT_SQL = """
-WITH m AS (SELECT * FROM stock_moves
-           QUALIFY row_number() OVER (PARTITION BY inventory_transaction_id ORDER BY landing_file) = 1),
+INVENTORY_FACT_SQL = f"""
+WITH m AS ({first_landing_sql("stock_moves", "inventory_transaction_id")}),
 p AS (SELECT product_id, row_number() OVER (ORDER BY product_id) AS product_key FROM products)
 SELECT m.inventory_transaction_id, p.product_key, m.transaction_type,
        CAST(strftime(m.transaction_created_date, '%Y%m%d') AS INT) AS created_date_key,
@@ -315,9 +331,8 @@ SELECT m.inventory_transaction_id, p.product_key, m.transaction_type,
 FROM m JOIN p USING (product_id)
 """
 
-PURCHASE_FACT_SQL = """
-WITH l AS (SELECT * FROM purchase_lines
-           QUALIFY row_number() OVER (PARTITION BY purchase_order_detail_id ORDER BY landing_file) = 1),
+PURCHASE_FACT_SQL = f"""
+WITH l AS ({first_landing_sql("purchase_lines", "purchase_order_detail_id")}),
 e AS (SELECT contact_id, row_number() OVER (ORDER BY contact_id) AS k FROM contacts
       WHERE contact_kind = 'employee'),
 s AS (SELECT contact_id, row_number() OVER (ORDER BY contact_id) AS k FROM contacts
@@ -338,11 +353,10 @@ LEFT JOIN e ea ON ea.contact_id = l.approved_by
 LEFT JOIN e es ON es.contact_id = l.submitted_by
 """
 
-PURCHASE_INVENTORY_LINK_SQL = """
-WITH l AS (SELECT * FROM purchase_lines
-           QUALIFY row_number() OVER (PARTITION BY purchase_order_detail_id ORDER BY landing_file) = 1),
-m AS (SELECT inventory_transaction_id FROM stock_moves WHERE product_id IN (SELECT product_id FROM products)
-      GROUP BY inventory_transaction_id),
+PURCHASE_INVENTORY_LINK_SQL = f"""
+WITH l AS ({first_landing_sql("purchase_lines", "purchase_order_detail_id")}),
+m AS (SELECT inventory_transaction_id FROM ({first_landing_sql("stock_moves", "inventory_transaction_id")})
+      WHERE product_id IN (SELECT product_id FROM products)),
 k AS (SELECT inventory_transaction_id, row_number() OVER (ORDER BY inventory_transaction_id) AS inventory_fact_key FROM m)
 SELECT l.purchase_order_id, l.purchase_order_detail_id, l.product_id, l.inventory_id, k.inventory_fact_key,
        l.quantity, l.unit_cost
