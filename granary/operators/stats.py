@@ -126,6 +126,7 @@ def moments(df: DataFrame, columns: Sequence[str]) -> dict[str, dict]:
 
 def mode(df: DataFrame, column: str):
     """Most frequent non-null value, the smallest on ties (one aggregate, then one min)."""
-    counts = df.where(F.col(f"`{column}`").isNotNull()).groupBy(f"`{column}`").agg(F.count(F.lit(1)).alias("c"))
-    row = counts.agg(F.min(F.struct((-F.col("c")).alias("neg"), F.col(f"`{column}`").alias("v")))).first()[0]
+    values = df.select(F.col(f"`{column}`").alias("__v")).where(F.col("__v").isNotNull())
+    counts = values.groupBy("__v").agg(F.count(F.lit(1)).alias("__n"))
+    row = counts.agg(F.min(F.struct((-F.col("__n")).alias("neg"), F.col("__v").alias("v")))).first()[0]
     return None if row is None else row["v"]
