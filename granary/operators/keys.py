@@ -17,10 +17,13 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.ml.feature import Bucketizer
 
 # Rows numbered by one window task, and the most ranges a table is split into.
 ROWS_PER_RANGE = 4_000_000
-MAX_RANGES = 4096
+MAX_RANGES = 65_536
+# Above this many boundaries the range lookup is a JVM binary search, not a CASE tree.
+TREE_LIMIT = 256
 
 
 def _range_tree(col: Column, bounds: list, lo: int, hi: int) -> Column:
@@ -33,17 +36,24 @@ def _range_tree(col: Column, bounds: list, lo: int, hi: int) -> Column:
     )
 
 
-def _leading_ranges(df: DataFrame, lead: str, rows_per_range: int) -> Column:
-    """A range label for each row: one count, then (for large inputs) one quantile pass."""
+def _range_count(df: DataFrame, rows_per_range: int, max_rows: int | None) -> tuple[int, int]:
+    """(number of ranges, row count or bound); a bound that fits one range saves the count."""
+    if max_rows is not None and max_rows <= rows_per_range:
+        return 1, max_rows
     n = df.count()
-    ranges = max(1, min(MAX_RANGES, math.ceil(n / rows_per_range)))
+    return max(1, min(MAX_RANGES, math.ceil(n / rows_per_range))), n
+
+
+def _label_ranges(df: DataFrame, lead: str, ranges: int, n: int) -> DataFrame:
+    """Add ``_range``: the value range of the leading key, from one quantile (or sample) pass."""
     if ranges == 1:
-        return F.lit(0)
+        return df.withColumn("_range", F.lit(0))
     dtype = df.schema[lead].dataType
     numeric = isinstance(dtype, T.NumericType) and not isinstance(dtype, T.DecimalType)
     probs = [i / ranges for i in range(1, ranges)]
     if numeric:
-        qs = df.agg(F.percentile_approx(F.col(lead).cast("double"), probs, 10000)).first()[0] or []
+        accuracy = max(10_000, 20 * ranges)
+        qs = df.agg(F.percentile_approx(F.col(lead).cast("double"), probs, accuracy)).first()[0] or []
     else:
         frac = min(1.0, 50.0 * ranges / max(n, 1))
         sample = sorted(
@@ -51,20 +61,33 @@ def _leading_ranges(df: DataFrame, lead: str, rows_per_range: int) -> Column:
         )
         qs = [sample[int(p * len(sample))] for p in probs] if sample else []
     bounds = sorted(set(qs))
+    if numeric and len(bounds) > TREE_LIMIT:
+        splits = [-math.inf] + bounds + [math.inf]
+        keyed = df.withColumn("_lead", F.col(lead).cast("double"))
+        binned = Bucketizer(splits=splits, inputCol="_lead", outputCol="_bin", handleInvalid="keep").transform(keyed)
+        return binned.withColumn("_range", F.when(F.col(lead).isNull(), F.lit(0))
+                                 .otherwise(F.col("_bin").cast("int"))).drop("_lead", "_bin")
     col = F.col(lead).cast("double") if numeric else F.col(lead)
-    return F.when(F.col(lead).isNull(), F.lit(0)).otherwise(_range_tree(col, bounds, 0, len(bounds)))
+    label = F.when(F.col(lead).isNull(), F.lit(0)).otherwise(_range_tree(col, bounds, 0, len(bounds)))
+    return df.withColumn("_range", label)
 
 
 def surrogate_key(df: DataFrame, order_by: Sequence[str], name: str, start: int = 1,
-                  rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+                  rows_per_range: int = ROWS_PER_RANGE, max_rows: int | None = None) -> DataFrame:
     """Add ``name`` = start, start+1, ... without gaps, in ascending ``order_by``.
 
     The order should be total (unique keys); equal keys get distinct but arbitrary
-    numbers. The key column is placed first.
+    numbers. The key column is placed first. ``max_rows`` is an optional upper bound on
+    the row count that saves the counting pass when it fits one range.
     """
     order_by = list(order_by)
     cols = [F.col(f"`{c}`") for c in df.columns]
-    labelled = df.withColumn("_range", _leading_ranges(df, order_by[0], rows_per_range))
+    ranges, n = _range_count(df, rows_per_range, max_rows)
+    labelled = _label_ranges(df, order_by[0], ranges, n)
+    local = F.row_number().over(Window.partitionBy("_range").orderBy(*[F.col(f"`{c}`") for c in order_by]))
+    if ranges == 1:
+        numbered = labelled.withColumn(name, (local + F.lit(start - 1)).cast("bigint"))
+        return numbered.select(F.col(name), *cols)
     sizes = labelled.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_range",
@@ -72,10 +95,7 @@ def surrogate_key(df: DataFrame, order_by: Sequence[str], name: str, start: int
     )
     # At most MAX_RANGES rows: a proven bound, so the broadcast is always safe.
     numbered = labelled.join(F.broadcast(offsets), "_range").withColumn(
-        name,
-        (F.row_number().over(Window.partitionBy("_range").orderBy(*[F.col(f"`{c}`") for c in order_by]))
-         + F.col("_offset") + F.lit(start - 1)).cast("bigint"),
-    )
+        name, (local + F.col("_offset") + F.lit(start - 1)).cast("bigint"))
     return numbered.select(F.col(name), *cols)
 
 

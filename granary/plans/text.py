@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from granary.functions import text as tx
-from granary.session import join_small
 from granary.sources.tables import read_table
 
 
@@ -66,10 +65,12 @@ def vocabulary(counts: DataFrame, n_docs: int, min_df: float) -> DataFrame:
 def bag_of_words(spark: SparkSession, folder: str, min_df: float = 0.05) -> DataFrame:
     """Token counts per document over the terms found in at least 5% of documents (long form)."""
     d = documents(spark, folder)
-    n = d.count()
+    n = read_table(spark, folder, "documents").count()
     counts = term_counts(d)
     vocab = vocabulary(counts, n, min_df).select("term")
-    return join_small(counts, vocab, "term", "left_semi").select("doc_id", "term", "count")
+    # The vocabulary is small by construction; adaptive execution broadcasts it once its
+    # real size is known, and otherwise splits the partitions of very common terms.
+    return counts.join(vocab, "term", "left_semi").select("doc_id", "term", "count")
 
 
 def ngram_counts(spark: SparkSession, folder: str, sizes=(2, 3)) -> DataFrame:
@@ -86,11 +87,11 @@ def ngram_counts(spark: SparkSession, folder: str, sizes=(2, 3)) -> DataFrame:
 def tf_idf(spark: SparkSession, folder: str, min_df: float = 0.05) -> DataFrame:
     """Term frequency x (ln((1 + n) / (1 + df)) + 1), L2-normalised per document, over the vocabulary."""
     d = documents(spark, folder)
-    n = d.count()
+    n = read_table(spark, folder, "documents").count()
     counts = term_counts(d)
     vocab = vocabulary(counts, n, min_df)
     idf = vocab.select("term", (F.log((F.lit(1.0 + n)) / (F.col("df") + 1)) + 1).alias("idf"))
-    raw = join_small(counts, idf, "term").select("doc_id", "term", (F.col("count") * F.col("idf")).alias("w"))
+    raw = counts.join(idf, "term").select("doc_id", "term", (F.col("count") * F.col("idf")).alias("w"))
     # A document's rows are bounded by its distinct tokens, so a per-document window is safe.
     norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy("doc_id")))
     return raw.select("doc_id", "term", (F.col("w") / norm).alias("weight"))

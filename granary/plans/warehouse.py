@@ -127,7 +127,8 @@ def build_order_fact(order_lines: DataFrame, buyers: DataFrame, contacts: DataFr
         "quantity", "unit_price", "discount", "shipping_fee", "taxes", "tax_rate",
         "payment_type", "order_status", "order_details_status",
     )
-    return surrogate_key(fact, ["order_detail_id"], "fact_order_key")
+    # The fact has at most as many rows as the landed lines: a bound from a plain scan count.
+    return surrogate_key(fact, ["order_detail_id"], "fact_order_key", max_rows=order_lines.count())
 
 
 def order_fact(spark: SparkSession, folder: str) -> DataFrame:
@@ -199,7 +200,8 @@ def purchase_inventory_link(spark: SparkSession, folder: str) -> DataFrame:
     inv = build_inventory_fact(read_table(spark, folder, "stock_moves"),
                                read_table(spark, folder, "products"))
     inv_keys = surrogate_key(inv.select("inventory_transaction_id"), ["inventory_transaction_id"],
-                             "inventory_fact_key")
+                             "inventory_fact_key",
+                             max_rows=read_table(spark, folder, "stock_moves").count())
     linked = lines.join(inv_keys, lines["inventory_id"] == inv_keys["inventory_transaction_id"], "left")
     return linked.select("purchase_order_id", "purchase_order_detail_id", "product_id",
                          "inventory_id", "inventory_fact_key", "quantity", "unit_cost")

@@ -84,3 +84,15 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
     n = small.count()
     side = F.broadcast(small) if n <= max_rows else small
     return big.join(side, on, how)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy row work all cores when the input arrives in fewer partitions than that.
+
+    A large input already has many file splits and is returned as it is (no shuffle);
+    a small one stored as a single row group is spread by a round-robin repartition.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

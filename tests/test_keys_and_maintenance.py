@@ -90,3 +90,11 @@ def test_delete_and_update_where_are_null_safe_and_idempotent(spark):
     twice = maintenance.update_where(once, F.col("id") == 3, {"q": 7})
     assert sorted(map(tuple, once.collect()), key=str) == sorted(map(tuple, twice.collect()), key=str)
     assert {r["id"]: r["q"] for r in twice.collect()} == {1: 0, 2: None, 3: 7}
+
+
+def test_surrogate_key_with_many_ranges_uses_binary_search(spark, monkeypatch):
+    monkeypatch.setattr(keys, "TREE_LIMIT", 4)
+    df = spark.range(0, 3000).selectExpr("(id * 7919) % 3001 AS id", "id AS v")
+    out = keys.surrogate_key(df, ["id"], "k", rows_per_range=100).orderBy("k").collect()
+    assert [r["k"] for r in out] == list(range(1, 3001))
+    assert [r["id"] for r in out] == sorted(r["id"] for r in out)
