@@ -67,3 +67,31 @@ def utc_wall_clock(ts: Column) -> Column:
 def to_zone(utc_ntz: Column, zone: str) -> Column:
     """A zone-less UTC wall clock converted to the wall clock of ``zone`` (daylight saving applied)."""
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_ntz)
+
+
+def parse_date(text: Column, fmt: str = "MMM-yyyy") -> Column:
+    """Parse a date label such as 'Jan-2015'; text that does not fit gives null."""
+    return F.to_date(F.try_to_timestamp(text, F.lit(fmt)))
+
+
+def format_date(ts: Column, fmt: str) -> Column:
+    """Render a date label (English month and day names)."""
+    return F.date_format(ts, fmt)
+
+
+def shift_date(ts: Column, days: int = 0, months: int = 0) -> Column:
+    """Add days and months (month ends stay month ends only when the target month is shorter)."""
+    out = F.add_months(F.to_date(ts), months) if months else F.to_date(ts)
+    return F.date_add(out, days) if days else out
+
+
+def period_bounds(ts: Column, unit: str) -> tuple[Column, Column]:
+    """First and last day of the ``unit`` ('month', 'quarter' or 'year') holding ``ts``."""
+    start = F.trunc(F.to_date(ts), unit)
+    months = {"month": 1, "quarter": 3, "year": 12}[unit]
+    return start, F.date_sub(F.add_months(start, months), 1)
+
+
+def to_utc(wall_clock: Column, zone: Column) -> Column:
+    """A zone-less wall clock recorded in ``zone`` (per row) as a zone-less UTC wall clock."""
+    return F.convert_timezone(zone, F.lit("UTC"), wall_clock)

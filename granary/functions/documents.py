@@ -67,3 +67,41 @@ def unwind(df: DataFrame, array: str, position: str = "pos", element: str = "ele
 def append_documents(collection: DataFrame, new: DataFrame) -> DataFrame:
     """Append documents whose fields differ; fields absent on either side become null."""
     return collection.unionByName(new, allowMissingColumns=True)
+
+
+def flatten_struct(df: DataFrame, column: str, sep: str = ".") -> DataFrame:
+    """Expand a (nested) struct column into top-level columns named with dotted paths."""
+    from pyspark.sql import types as T
+
+    def leaves(prefix: str, dtype: T.StructType):
+        for f in dtype.fields:
+            path = f"{prefix}.{f.name}"
+            if isinstance(f.dataType, T.StructType):
+                yield from leaves(path, f.dataType)
+            else:
+                yield path
+    dtype = df.schema[column].dataType
+    others = [F.col(f"`{c}`") for c in df.columns if c != column]
+    expanded = [F.col(p).alias(p.replace(".", sep)) for p in leaves(column, dtype)]
+    return df.select(*others, *expanded)
+
+
+def flatten_json(df: DataFrame, column: str, schema: str, sep: str = ".") -> DataFrame:
+    """Parse a JSON text column with a declared schema and flatten it to dotted columns."""
+    parsed = df.withColumn(column, F.from_json(F.col(column), schema))
+    return flatten_struct(parsed, column, sep)
+
+
+def normalize(df: DataFrame, record_path: str, aligned: Sequence[str] = (), meta: Sequence[str] = ()) -> DataFrame:
+    """One row per element of ``record_path`` with the parent ``meta`` fields (null when absent).
+
+    ``aligned`` lists further arrays of the same parent whose elements pair with the
+    records by position within that parent (zipped, not by global row position).
+    """
+    arrays = [record_path, *aligned]
+    # A missing aligned list pads with nulls instead of dropping its parent's records.
+    padded = [F.col(record_path)] + [F.coalesce(F.col(a), F.array().cast(df.schema[a].dataType)).alias(a)
+                                     for a in aligned]
+    zipped = F.arrays_zip(*padded)
+    rows = df.select(*[F.col(m) for m in meta], F.explode(zipped).alias("_z"))
+    return rows.select(*meta, *[F.col(f"_z.{a}").alias(a) for a in arrays])

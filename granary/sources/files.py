@@ -14,13 +14,18 @@ from pyspark.sql import functions as F
 from granary.session import run_folder, use_utc
 
 
+# Marker for a missing value in CSV files, so that an empty string stays an empty string.
+CSV_NULL = "\\N"
+
+
 def read_csv(spark: SparkSession, path: str, schema: str | None = None, header: bool = True,
              null_value: str | None = None, drop_index: bool = False) -> DataFrame:
     """CSV with a declared schema (or inferred when none is given).
 
     ``drop_index`` removes a leading unnamed index column written by data-frame tools.
     """
-    reader = spark.read.option("header", header)
+    reader = spark.read.option("header", header).option("ignoreLeadingWhiteSpace", False) \
+        .option("ignoreTrailingWhiteSpace", False)
     if null_value is not None:
         reader = reader.option("nullValue", null_value)
     reader = reader.schema(schema) if schema else reader.option("inferSchema", True)
@@ -123,3 +128,21 @@ def time_range(spark: SparkSession, start: str, periods: int, step: str) -> Data
         unit = {"minute": "1 minute", "hour": "1 hour", "day": "1 day"}.get(step, step)
         ts = base + F.expr(f"INTERVAL {unit}") * F.col("i")
     return ids.select(ts.alias("ts"))
+
+
+def read_collection(spark: SparkSession, path: str, schema: str | None = None,
+                    drop_fields=("_id",), null_threshold: float | None = None) -> DataFrame:
+    """Documents exported as JSON lines, without the store's id field and, optionally, without
+    fields whose null share is strictly above ``null_threshold`` (measured in one aggregate)."""
+    df = read_json(spark, path, schema).drop(*drop_fields)
+    if null_threshold is None:
+        return df
+    row = df.agg(F.count(F.lit(1)).alias("__n"),
+                 *[F.count_if(F.col(f"`{c}`").isNull()).alias(c) for c in df.columns]).first()
+    n = row["__n"] or 1
+    return df.drop(*[c for c in df.columns if row[c] / n > null_threshold])
+
+
+def write_collection(df: DataFrame, path: str, mode: str = "overwrite") -> str:
+    """Write documents as JSON lines: ``overwrite`` is an idempotent drop-and-reload, ``append`` adds."""
+    return write_json(df, path, mode)
