@@ -29,8 +29,8 @@ def test_csv_and_collection_round_trips(spark):
 
 
 def test_catalog_helpers(spark):
-    catalog.create_database(spark, "granary_test_db", comment="made up for the test",
-                            properties={"purpose": "tests"})
+    catalog.create_database(spark, "granary_test_db", location=run_folder(spark, "test_db"),
+                            comment="made up for the test", properties={"purpose": "tests"})
     catalog.create_table(spark, "granary_test_db.t", "id INT, name STRING")
     catalog.add_columns(spark, "granary_test_db.t", "score DOUBLE")
     cols = [r["col_name"] for r in catalog.describe(spark, "granary_test_db.t").collect()]
