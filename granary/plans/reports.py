@@ -288,6 +288,50 @@ def latest_customer_changes(spark: SparkSession, folder: str) -> DataFrame:
     return latest.select("customer_id", *[c for c in feed.columns if c != "customer_id"])
 
 
+def product_listings(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Product listings in long form: available (not discontinued), priced under 20, priced
+    15 to 20 inclusive, and the ten dearest (ties by product_id)."""
+    p = read_table(spark, folder, "products").select("product_id", "product_name", "quantity_per_unit",
+                                                     "list_price", "discontinued")
+    cols = ["product_id", "product_name", "quantity_per_unit", "list_price"]
+    parts = [
+        p.where(~F.col("discontinued")).select(F.lit("available").alias("listing"), *cols),
+        p.where(F.col("list_price") < 20).select(F.lit("under_20").alias("listing"), *cols),
+        p.where(F.col("list_price").between(15, 20)).select(F.lit("between_15_and_20").alias("listing"), *cols),
+        p.orderBy(F.desc("list_price"), F.asc("product_id")).limit(k).select(F.lit("ten_dearest").alias("listing"), *cols),
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def inventory_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct stock movements of known products: count and quantity per category and transaction type."""
+    from granary.plans.warehouse import build_inventory_fact
+    fact = build_inventory_fact(read_table(spark, folder, "stock_moves"), read_table(spark, folder, "products"))
+    per = fact.groupBy("product_key", "transaction_type").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("quantity").alias("q"))
+    from granary.plans.warehouse import build_product_dimension
+    cats = build_product_dimension(read_table(spark, folder, "products")).select("product_key", "category")
+    return per.join(F.broadcast(cats), "product_key").groupBy("category", "transaction_type").agg(
+        F.sum("n").alias("movement_count"), F.sum("q").alias("total_quantity"))
+
+
+def purchases_by_supplier(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct purchase lines per supplier company and product: quantity, unit cost and list price totals."""
+    lines = distinct_first_landing(read_table(spark, folder, "purchase_lines"), "purchase_order_detail_id")
+    per = lines.groupBy("supplier_id", "product_id").agg(
+        F.sum("quantity").alias("q"), F.sum("unit_cost").alias("c"), F.count(F.lit(1)).alias("n"))
+    suppliers = suppliers_of(read_table(spark, folder, "contacts")).select(
+        F.col("contact_id").alias("supplier_id"), "company")
+    products = read_table(spark, folder, "products").select("product_id", "product_name", "list_price")
+    joined = per.join(F.broadcast(suppliers), "supplier_id").join(F.broadcast(products), "product_id")
+    return joined.groupBy("company", "product_name").agg(
+        F.sum("q").alias("total_quantity"), F.sum("c").alias("total_unit_cost"),
+        F.sum(F.col("list_price") * F.col("n")).alias("total_list_price"))
+
+
 # Reference SQL for the reports above, over views named like the stored tables.
 # Each states the same result in plain SQL, so tests can compare the two.
 
@@ -459,3 +503,27 @@ SELECT customer_id, change_id, company, last_name, first_name, email_address, bu
 FROM buyer_updates
 QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY changed_at DESC, change_id DESC) = 1
 """
+
+
+PRODUCT_LISTINGS_SQL = """
+SELECT 'available' AS listing, product_id, product_name, quantity_per_unit, list_price FROM products WHERE NOT discontinued
+UNION ALL SELECT 'under_20', product_id, product_name, quantity_per_unit, list_price FROM products WHERE list_price < 20
+UNION ALL SELECT 'between_15_and_20', product_id, product_name, quantity_per_unit, list_price FROM products
+  WHERE list_price BETWEEN 15 AND 20
+UNION ALL SELECT * FROM (SELECT 'ten_dearest', product_id, product_name, quantity_per_unit, list_price FROM products
+  ORDER BY list_price DESC, product_id LIMIT 10)
+"""
+
+INVENTORY_SUMMARY_SQL = f"""
+WITH m AS ({first_landing_sql("stock_moves", "inventory_transaction_id")})
+SELECT p.category, m.transaction_type, count(*) AS movement_count, CAST(sum(m.quantity) AS BIGINT) AS total_quantity
+FROM m JOIN products p USING (product_id) GROUP BY ALL
+"""
+
+PURCHASES_BY_SUPPLIER_SQL = f"""
+WITH l AS ({first_landing_sql("purchase_lines", "purchase_order_detail_id")})
+SELECT c.company, p.product_name, sum(l.quantity) AS total_quantity, sum(l.unit_cost) AS total_unit_cost,
+       sum(p.list_price) AS total_list_price
+FROM l JOIN contacts c ON c.contact_id = l.supplier_id AND c.contact_kind = 'supplier'
+JOIN products p ON p.product_id = l.product_id GROUP BY ALL
+"""

@@ -15,6 +15,9 @@ from tests.conftest import assert_same_rows, data_root, duck_for
 PAIRS = [
     (reports, "category_sales_by_month", "CATEGORY_SALES_BY_MONTH_SQL"),
     (reports, "top_priced_products", "TOP_PRICED_PRODUCTS_SQL"),
+    (reports, "product_listings", "PRODUCT_LISTINGS_SQL"),
+    (reports, "inventory_summary", "INVENTORY_SUMMARY_SQL"),
+    (reports, "purchases_by_supplier", "PURCHASES_BY_SUPPLIER_SQL"),
     (reports, "price_extremes", "PRICE_EXTREMES_SQL"),
     (reports, "above_average_products", "ABOVE_AVERAGE_PRODUCTS_SQL"),
     (reports, "category_stock_status", "CATEGORY_STOCK_STATUS_SQL"),
