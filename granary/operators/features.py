@@ -13,10 +13,11 @@ import math
 from dataclasses import dataclass, field
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from granary.operators.stats import exact_quantiles, mode, moments, order_statistics, present
+from granary.sources.files import materialize
 
 MAX_CATEGORIES = 100_000
 
@@ -274,3 +275,74 @@ def stratified_split(df: DataFrame, label: str, id_col: str, test: float, seed:
                 .select(id_col).orderBy(id_col).limit(k - below).collect()]
         cond = cond | (in_class & ((F.col("_h") < F.lit(t)) | ((F.col("_h") == F.lit(t)) & _c(id_col).isin(tied))))
     return hashed.withColumn("split", F.when(cond, "test").otherwise("train")).drop("_h")
+
+
+# ---- exact nearest-neighbour means -----------------------------------------------------
+
+
+def _sq_distance(features, left: str, right: str) -> Column:
+    total = F.lit(0.0)
+    for f in features:
+        d = F.col(f"{left}{f}").cast("double") - F.col(f"{right}{f}").cast("double")
+        total = total + d * d
+    return total
+
+
+def knn_mean(donors: DataFrame, queries: DataFrame, id_col: str, target: str, features, k: int = 5,
+             rows_per_bucket: int = 64) -> DataFrame:
+    """(id, mean target of the k nearest donors) for every query row, exactly.
+
+    Donors are bucketed on the leading feature. A first search over a query's own and
+    neighbouring buckets (widened until k donors are seen) gives an upper bound r on its
+    k-th neighbour distance; any donor whose leading feature differs by more than r is
+    farther than r, so the exact neighbours lie in the band of buckets within r. Only
+    (query, donor) pairs inside that band are formed; ties at equal distance go to the
+    smaller donor id. Every step is a bucket equi-join and a per-query top-k.
+    """
+    lead = features[0]
+    d = donors.select(F.col(id_col).alias("d_id"), F.col(target).cast("double").alias("d_y"),
+                      *[F.col(f).cast("double").alias(f"d_{f}") for f in features])
+    q = queries.select(F.col(id_col).alias("q_id"), *[F.col(f).cast("double").alias(f"q_{f}") for f in features])
+    n, lo, hi = d.agg(F.count(F.lit(1)), F.min(f"d_{lead}"), F.max(f"d_{lead}")).first()
+    if not n:
+        return q.select(F.col("q_id").alias(id_col), F.lit(None).cast("double").alias("mean"))
+    width = max((hi - lo) * rows_per_bucket / n, 1e-9)
+    d = d.withColumn("bucket", F.floor((F.col(f"d_{lead}") - F.lit(lo)) / F.lit(width)).cast("bigint"))
+    q = q.withColumn("q_bucket", F.floor((F.col(f"q_{lead}") - F.lit(lo)) / F.lit(width)).cast("bigint"))
+    top_bucket = int((hi - lo) / width) + 1
+    by_distance = Window.partitionBy("q_id").orderBy("dist2", "d_id")
+
+    def candidates(qs: DataFrame, first: Column, last: Column) -> DataFrame:
+        spans = qs.select("*", F.explode(F.sequence(first, last)).alias("bucket"))
+        return spans.join(d, "bucket").withColumn("dist2", _sq_distance(features, "d_", "q_"))
+
+    # Upper bound on each query's k-th distance, widening the bucket span where needed.
+    # Each round's results are written as tables, so plans (and the optimizer's size
+    # estimates, which a checkpoint would carry forward) stay small however many rounds run.
+    spark = d.sparkSession
+    d = materialize(spark, d, "knn_donors")
+    found_parts, pending, span = [], materialize(spark, q, "knn_queries"), 1
+    while True:
+        near = candidates(pending, F.col("q_bucket") - span, F.col("q_bucket") + span)
+        kth = near.withColumn("_r", F.row_number().over(by_distance)).where(F.col("_r") == k) \
+            .select("q_id", F.col("dist2").alias("r2"))
+        kth = materialize(spark, kth, "knn_bounds")
+        found_parts.append(pending.join(kth, "q_id"))
+        pending = materialize(spark, pending.join(kth, "q_id", "left_anti"), "knn_pending")
+        if span > top_bucket or pending.count() == 0:
+            break
+        span *= 2
+    bounds = found_parts[0]
+    for part in found_parts[1:]:
+        bounds = bounds.unionByName(part)
+    if pending.count():
+        # Still fewer than k donors seen (a query far outside the donors' range, or fewer
+        # than k donors in all): such queries search every bucket.
+        bounds = bounds.unionByName(pending.withColumn("r2", F.lit(float("inf"))))
+    r = F.sqrt("r2")
+    band_lo = F.greatest(F.floor((F.col(f"q_{lead}") - r - F.lit(lo)) / F.lit(width)), F.lit(0)).cast("bigint")
+    band_hi = F.least(F.floor((F.col(f"q_{lead}") + r - F.lit(lo)) / F.lit(width)), F.lit(top_bucket)).cast("bigint")
+    exact = candidates(bounds, band_lo, band_hi).where(F.col("dist2") <= F.col("r2"))
+    nearest = exact.withColumn("_r", F.row_number().over(by_distance)).where(F.col("_r") <= k)
+    means = nearest.groupBy("q_id").agg(F.avg("d_y").alias("mean")).withColumnRenamed("q_id", id_col)
+    return materialize(spark, means, "knn_means")

@@ -18,6 +18,7 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from granary.operators.features import knn_mean
 from granary.operators.features import stratified_split as split_rows
 from granary.operators.stats import moments, present
 from granary.session import work_root
@@ -259,6 +260,37 @@ def impute_tree(spark: SparkSession, folder: str, rounds: int = 10, forest: bool
     return state.select("passenger_id", *IMPUTED)
 
 
+def impute_nearest_neighbours(spark: SparkSession, folder: str, k: int = 5, rounds: int = 10,
+                              tol: float = 1e-3) -> DataFrame:
+    """Chained equations for age and fare where each missing value is the mean of its k nearest
+    rows (Euclidean over the current values of the other columns) among rows that observed it.
+
+    The neighbour search is exact and distributed (:func:`granary.operators.features.knn_mean`).
+    """
+    work_root(spark)
+    df = passengers(spark, folder)
+    state = df.select("passenger_id", *PREDICTORS, *[F.col(c).alias(f"{c}_orig") for c in IMPUTED])
+    means = moments(df, IMPUTED)
+    state = state.select("*", *[F.coalesce(F.when(present(F.col(f"{c}_orig")), F.col(f"{c}_orig")),
+                                           F.lit(means[c]["mean"])).alias(c) for c in IMPUTED])
+    state = materialize(spark, state, "knn_impute_state")
+    for _ in range(rounds):
+        biggest = scale = 0.0
+        for target in IMPUTED:
+            feats = [c for c in IMPUTED if c != target] + PREDICTORS
+            observed = present(F.col(f"{target}_orig"))
+            means_k = knn_mean(state.where(observed), state.where(~observed | F.col(f"{target}_orig").isNull()),
+                               "passenger_id", target, feats, k=k)
+            nxt = state.join(means_k.withColumnRenamed("mean", "_pred"), "passenger_id", "left")
+            new = F.coalesce(F.when(observed, F.col(f"{target}_orig")), F.col("_pred"), F.col(target))
+            change = nxt.agg(F.max(F.abs(new - F.col(target))), F.max(F.abs(F.col(target)))).first()
+            biggest, scale = max(biggest, change[0] or 0.0), max(scale, change[1] or 0.0)
+            state = materialize(spark, nxt.withColumn(target, new).drop("_pred"), "knn_impute_state")
+        if scale and biggest / scale < tol:
+            break
+    return state.select("passenger_id", *IMPUTED)
+
+
 # Reference SQL for the closed-form derived features, over views named like the stored tables.
 
 ROW_STATISTICS_SQL = """

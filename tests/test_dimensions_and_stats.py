@@ -135,3 +135,16 @@ def test_sampling_imputation_draws_observed_values_reproducibly(spark):
     assert one == two and len(one) == 40
     observed = {float(i % 5) for i in range(1, 41) if i % 4}
     assert all(v in observed for v in one.values())
+
+
+def test_exact_nearest_neighbour_means_match_brute_force(spark):
+    rnd = random.Random(21)
+    donors = [(i, rnd.uniform(0, 50), float(rnd.randint(0, 3)), rnd.uniform(0, 100)) for i in range(1, 301)]
+    donors += [(1000 + i, 8.05, 0.0, float(i)) for i in range(40)]
+    queries = [(5000 + i, rnd.uniform(-5, 60), float(rnd.randint(0, 3))) for i in range(60)] + [(6000, 8.05, 0.0)]
+    d = spark.createDataFrame(donors, "id bigint, x double, z double, y double")
+    q = spark.createDataFrame(queries, "id bigint, x double, z double")
+    got = {r["id"]: r["mean"] for r in features.knn_mean(d, q, "id", "y", ["x", "z"], k=5, rows_per_bucket=8).collect()}
+    for qid, qx, qz in queries:
+        ranked = sorted(donors, key=lambda t: ((t[1] - qx) ** 2 + (t[2] - qz) ** 2, t[0]))[:5]
+        assert got[qid] == pytest.approx(sum(t[3] for t in ranked) / 5)

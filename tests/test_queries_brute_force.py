@@ -138,7 +138,7 @@ def test_stem_corpus_keeps_word_count_and_order(spark, small_folder):
 def test_imputations_keep_observed_values(spark, name):
     folder = _folder(name)
     p = _table(folder, "passengers").set_index("passenger_id")
-    for job in (modelling.impute_chained_ridge, modelling.impute_tree):
+    for job in (modelling.impute_chained_ridge, modelling.impute_tree, modelling.impute_nearest_neighbours):
         out = {r["passenger_id"]: r for r in job(spark, folder).collect()}
         assert set(out) == set(p.index)
         for pid, r in out.items():
