@@ -73,7 +73,7 @@ def test_standard_score_uses_population_deviation(spark):
     assert out == [-1.0, 1.0]
 
 
-def _kmeans_reference(values, k, tol=1e-9):
+def _kmeans_plain(values, k, tol=1e-9):
     lo, hi = min(values), max(values)
     w = (hi - lo) / k
     centres = [lo + w * (i + 0.5) for i in range(k)]
@@ -90,11 +90,11 @@ def _kmeans_reference(values, k, tol=1e-9):
     return centres
 
 
-def test_one_dimensional_kmeans_matches_reference(spark):
+def test_one_dimensional_kmeans_matches_plain_python(spark):
     rnd = random.Random(5)
     ages = [round(rnd.uniform(0, 80), 1) for _ in range(300)] + [0.42, 0.75, 80.0]
     df = spark.createDataFrame([(a,) for a in ages] + [(None,)], "age double")
-    assert features.kmeans_1d(df, "age", 10) == pytest.approx(_kmeans_reference(ages, 10))
+    assert features.kmeans_1d(df, "age", 10) == pytest.approx(_kmeans_plain(ages, 10))
 
 
 def test_power_exponent_maximises_likelihood(spark):
