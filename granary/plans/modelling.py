@@ -147,7 +147,7 @@ def tree_feature(spark: SparkSession, folder: str, seed: int = 7) -> DataFrame:
         .withColumn("survived", F.col("survived").cast("double"))
     tree = DecisionTreeRegressor(labelCol="survived", seed=seed)
     grid = ParamGridBuilder().addGrid(tree.maxDepth, [3, 4, 30]).build()
-    cv = CrossValidator(estimator=tree, estimatorParamMaps=grid, numFolds=5, seed=seed,
+    cv = CrossValidator(estimator=tree, estimatorParamMaps=grid, numFolds=5, seed=seed, parallelism=3,
                         evaluator=RegressionEvaluator(labelCol="survived", metricName="mse"))
     best = cv.fit(usable)
     depth = best.bestModel.getOrDefault("maxDepth")
