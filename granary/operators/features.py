@@ -180,6 +180,44 @@ def fit_power(df: DataFrame, column: str, kind: str, lo: float = -5.0, hi: float
         lo, hi = best - step, best + step
 
 
+
+def fit_power_pair(df: DataFrame, column: str, lo: float = -5.0, hi: float = 5.0,
+                   tol: float = 1e-6, grid: int = 17) -> tuple[float, float]:
+    """Box-Cox and Yeo-Johnson exponents together: each refinement round scores both grids
+    in one aggregate (Box-Cox over the positive values, Yeo-Johnson over all)."""
+    x = _c(column).cast("double")
+    data = df.where(present(x)).select(x.alias("x"))
+    pos = F.col("x") > 0
+    row = data.agg(F.count_if(pos), F.sum(F.when(pos, F.log("x"))), F.count(F.lit(1)),
+                   F.sum(F.signum("x") * F.log1p(F.abs("x")))).first()
+    fits = {"boxcox": {"n": row[0], "s": row[1], "lo": lo, "hi": hi, "best": float("nan"), "done": not row[0]},
+            "yeojohnson": {"n": row[2], "s": row[3], "lo": lo, "hi": hi, "best": float("nan"), "done": not row[2]}}
+    while not all(f["done"] for f in fits.values()):
+        grids, aggs = {}, []
+        for kind, f in fits.items():
+            if f["done"]:
+                continue
+            lams = [f["lo"] + (f["hi"] - f["lo"]) * i / (grid - 1) for i in range(grid)]
+            grids[kind] = lams
+            for i, lam in enumerate(lams):
+                y = F.when(pos, box_cox(F.col("x"), lam)) if kind == "boxcox" else yeo_johnson(F.col("x"), lam)
+                aggs.append(F.var_pop(y).alias(f"{kind}_{i}"))
+        out = data.agg(*aggs).first()
+        for kind, lams in grids.items():
+            f = fits[kind]
+            scores = []
+            for i, lam in enumerate(lams):
+                v = out[f"{kind}_{i}"]
+                ll = (lam - 1) * f["s"] - f["n"] / 2 * math.log(v) if v and v > 0 and math.isfinite(v) else -math.inf
+                scores.append((ll, lam))
+            f["best"] = max(scores)[1]
+            step = (f["hi"] - f["lo"]) / (grid - 1)
+            if step <= tol:
+                f["done"] = True
+            else:
+                f["lo"], f["hi"] = f["best"] - step, f["best"] + step
+    return fits["boxcox"]["best"], fits["yeojohnson"]["best"]
+
 # ---- encoders ------------------------------------------------------------------------
 
 

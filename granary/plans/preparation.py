@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from granary.operators.features import (Preparation, box_cox, category_codes, clamp, count_below,
-                                        fit_power, fit_scalers, impute_by_sampling, indicator,
+                                        fit_power_pair, fit_scalers, impute_by_sampling, indicator,
                                         kmeans_1d, scaled, small_categories, yeo_johnson)
 from granary.operators.stats import exact_quantiles, mode, moments, present
 from granary.session import join_small, run_folder
@@ -167,8 +167,7 @@ def fare_power_transforms(spark: SparkSession, folder: str) -> DataFrame:
 def fitted_power_transforms(spark: SparkSession, folder: str) -> DataFrame:
     """Box-Cox and Yeo-Johnson transforms of fare with maximum-likelihood exponents."""
     df = passengers(spark, folder).select("passenger_id", "fare")
-    lb = fit_power(df, "fare", "boxcox")
-    ly = fit_power(df, "fare", "yeojohnson")
+    lb, ly = fit_power_pair(df, "fare")
     f = F.col("fare")
     return df.select("passenger_id",
                      F.when(f > 0, box_cox(f, lb)).alias("boxcox"),

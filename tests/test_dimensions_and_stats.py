@@ -148,3 +148,12 @@ def test_exact_nearest_neighbour_means_match_brute_force(spark):
     for qid, qx, qz in queries:
         ranked = sorted(donors, key=lambda t: ((t[1] - qx) ** 2 + (t[2] - qz) ** 2, t[0]))[:5]
         assert got[qid] == pytest.approx(sum(t[3] for t in ranked) / 5)
+
+
+def test_joint_power_fit_equals_separate_fits(spark):
+    rnd = random.Random(13)
+    xs = [rnd.lognormvariate(1.5, 0.8) for _ in range(150)] + [0.0, -2.5, None]
+    df = spark.createDataFrame([(x,) for x in xs], "x double")
+    lb, ly = features.fit_power_pair(df, "x")
+    assert lb == pytest.approx(features.fit_power(df, "x", "boxcox"))
+    assert ly == pytest.approx(features.fit_power(df, "x", "yeojohnson"))
