@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from granary.session import spread, use_utc
+from granary.session import use_utc
 
 
 def table_path(folder: str, name: str) -> str:
@@ -26,20 +26,13 @@ def as_session_timestamps(df: DataFrame) -> DataFrame:
     return df.withColumns({c: F.col(f"`{c}`").cast("timestamp") for c in ntz})
 
 
-# Tables that grow with the business and feed heavy per-row work.
-GROWING_TABLES = {"order_lines", "stock_moves", "purchase_lines", "heart_readings", "landed_lines",
-                  "documents", "baskets", "events"}
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One stored table as a DataFrame; filters and projections push into the scan.
 
-    A growing table that arrives in fewer splits than the cluster has cores is spread
-    over all of them; large inputs keep their file splits untouched.
+    Sets the session's time zone to UTC, in which the stored zone-less times are read.
     """
     use_utc(spark)
-    df = as_session_timestamps(spark.read.parquet(table_path(folder, name)))
-    return spread(df) if name in GROWING_TABLES else df
+    return as_session_timestamps(spark.read.parquet(table_path(folder, name)))
 
 
 def table_schema(spark: SparkSession, folder: str, name: str) -> T.StructType:
