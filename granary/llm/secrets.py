@@ -36,6 +36,8 @@ ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 CANDIDATE = Kind("random", r"[A-Za-z0-9+/_=-]{20,}", 0, 20)
 #: Documents, on average, that the models are trained on; they have a few thousand parameters.
 TRAINING_DOCUMENTS = 20_000
+#: Observations that the overall share of a character counts for beside those after another.
+SMOOTHING = 20
 #: Mean log-likelihood ratio per character pair from which on a string counts as random.
 LEAST_RATIO = 0.5
 
@@ -73,18 +75,21 @@ def pair_codes(string: Column) -> Column:
 def train_ratios(samples: DataFrame) -> list[float]:
     """Log-likelihood ratios of all character pairs, from strings labelled ``random`` or not.
 
-    ``samples`` has ``string`` and ``random``. Counts are smoothed by one for each pair, so
-    a class without samples is taken as uniform. The result has one number per pair of
-    letters of the alphabet, whatever the number of samples.
+    ``samples`` has ``string`` and ``random``. What follows a character is smoothed by how
+    common the next one is in its class; a class without samples is taken as uniform. The
+    result has one number per pair of letters of the alphabet, whatever the number of samples.
     """
     n = len(ALPHABET)
-    counts = {True: [1] * n * n, False: [1] * n * n}
+    counts = {True: [0] * n * n, False: [0] * n * n}
     pairs = samples.where("string is not null and random is not null").select("random", F.explode(pair_codes(F.col("string"))).alias("pair"))
     for row in pairs.groupBy("random", "pair").count().collect():
         counts[row["random"]][row["pair"] - 1] += row["count"]
 
     def logs(table: list[int]) -> list[float]:
-        return [math.log(table[i] / sum(table[i - i % n:i - i % n + n])) for i in range(n * n)]
+        total = sum(table)
+        common = [(sum(table[b::n]) + 1) / (total + n) for b in range(n)]
+        after = [sum(table[a * n:a * n + n]) for a in range(n)]
+        return [math.log((table[i] + SMOOTHING * common[i % n]) / (after[i // n] + SMOOTHING)) for i in range(n * n)]
 
     return [a - b for a, b in zip(logs(counts[True]), logs(counts[False]), strict=True)]
 

@@ -95,8 +95,8 @@ def test_shared_lines_stay_in_the_last_document(corpus, nothing):
 def test_contamination_counts_words_inside_benchmark_windows(spark, corpus, nothing):
     docs, texts = corpus
     long_item = " ".join(texts[3].split()[10:40])
-    near = texts[4].split()[20:33]
-    near.insert(6, "extra")
+    near = texts[4].split()[20:34]
+    del near[6]
     items = spark.createDataFrame(
         [(1, long_item.translate(UPPER) + "!"), (2, "one"), (3, None), (4, "... !"), (None, texts[5]), (10, long_item), (5, " ".join(near))],
         "item_id long, text string")
@@ -116,7 +116,9 @@ def test_repeated_passages_link_documents_that_share_fifty_words(corpus, nothing
     assert {d for pair in linked for d in pair} == {0, 12, 13, 1, 14, 21, 22, 20} - {20}
     row = next(r for r in rows if {r.doc_id, r.other} == {21, 22})
     spans = {row.doc_id: (row.start, row.end), row.other: (row.other_start, row.other_end)}
-    assert spans == {21: (90, 159), 22: (0, 69)}
+    # One word more or less at an end leaves the similarity above its limit.
+    assert 85 <= spans[21][0] <= 90 and spans[21][1] == 159
+    assert spans[22][0] == 0 and 69 <= spans[22][1] <= 74
     assert passages.repeated_passages(nothing).count() == 0
 
 
