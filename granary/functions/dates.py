@@ -49,9 +49,14 @@ def elapsed(start: Column, end: Column) -> dict[str, Column]:
             "seconds": seconds, "minutes": seconds / F.lit(60.0)}
 
 
+def utc_instant(moment: dt.datetime) -> Column:
+    """A wall-clock time as a timestamp of the session's zone (UTC), whatever zone this machine is in."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp")
+
+
 def age_in_days(ts: Column, as_of: dt.datetime) -> Column:
     """Floored days from ``ts`` to the instant ``as_of``."""
-    return F.floor(micros_between(ts, F.lit(as_of)) / F.lit(MICROS_PER_DAY)).cast("bigint")
+    return F.floor(micros_between(ts, utc_instant(as_of)) / F.lit(MICROS_PER_DAY)).cast("bigint")
 
 
 def from_epoch_seconds(seconds: Column) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from granary.functions import documents as doc
+from granary.functions.dates import utc_instant
 from granary.functions.json import flatten_declared
 from granary.session import run_folder
 from granary.sources import schemas
@@ -36,7 +37,7 @@ def basket_find(spark: SparkSession, folder: str, stores=FIND_STORES, since=FIND
     """Baskets by store membership, a date range and negated conditions (missing fields match)."""
     b = baskets(spark, folder)
     keep = doc.all_of(doc.any_of(F.col("store_location"), stores),
-                      F.col("sale_date") >= F.lit(since),
+                      F.col("sale_date") >= utc_instant(since),
                       doc.none_of(F.col("purchase_method"), excluded_methods),
                       doc.negate(F.col("customer.age") < min_age))
     return b.where(keep).select("basket_id", "sale_date", "store_location", "purchase_method",

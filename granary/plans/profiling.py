@@ -101,7 +101,7 @@ def fare_histogram(spark: SparkSession, folder: str, bins: int = 10) -> DataFram
     grid = classes.select("survived", "class_n", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
     joined = grid.join(counts, ["survived", "bin"], "left")
     cnt = F.coalesce(F.col("count"), F.lit(0)).cast("bigint")
-    density = cnt / (F.col("class_n") * F.lit(width)) if width > 0 else F.lit(None)
+    density = F.try_divide(cnt, F.col("class_n") * F.lit(width)) if width > 0 else F.lit(None)
     return joined.select(
         "survived", "bin",
         (F.lit(lo) + F.col("bin") * F.lit(width)).cast("double").alias("lower"),
@@ -116,8 +116,8 @@ def box_stats(spark: SparkSession, folder: str, columns=("age", "fare"), k: floa
     fences = {}
     for c in columns:
         q1, med, q3 = q[c]
-        iqr = q3 - q1
-        fences[c] = (q1, med, q3, iqr, q1 - k * iqr, q3 + k * iqr)
+        iqr = None if q1 is None else q3 - q1
+        fences[c] = (None,) * 6 if iqr is None else (q1, med, q3, iqr, q1 - k * iqr, q3 + k * iqr)
     row = df.agg(*[F.count_if((_c(c) < F.lit(fences[c][4])) | (_c(c) > F.lit(fences[c][5]))).alias(c)
                    for c in columns]).first()
     return _rows(df, [(c, *fences[c], row[c]) for c in columns],

@@ -14,6 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from granary.functions.dates import utc_instant
 from granary.operators.dimensions import day_spine
 from granary.operators.keys import all_latest_per_key, distinct_first_landing, last_per_key
 from granary.operators.maintenance import check_unique
@@ -278,7 +279,7 @@ def changed_customers_since(spark: SparkSession, folder: str,
                             since: dt.datetime = dt.datetime(2025, 7, 1)) -> DataFrame:
     """Customer changes strictly after ``since``, exact repeats once (an incremental extract)."""
     feed = read_table(spark, folder, "buyer_updates")
-    return feed.where(F.col("changed_at") > F.lit(since)).distinct()
+    return feed.where(F.col("changed_at") > utc_instant(since)).distinct()
 
 
 def latest_customer_changes(spark: SparkSession, folder: str) -> DataFrame:
