@@ -1,4 +1,4 @@
-"""Session-level helpers: time zone, shared work folders and size-checked broadcasts.
+"""Session-level helpers: time zone, shared work folders and joins with small sides.
 
 Landed business times carry no zone. The library reads them as UTC wall clocks,
 so every job pins the session time zone to UTC before it plans anything.
@@ -15,10 +15,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Small sides are broadcast only below this row count; beyond it the join shuffles.
-BROADCAST_MAX_ROWS = 2_000_000
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -73,26 +69,6 @@ def ensure_folder(path: str) -> str:
     return path
 
 
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join ``small`` to ``big``, broadcasting it only when its row count is proven small.
-
-    The count is one cheap action on the (usually aggregated) small side. Above the
-    bound the join falls back to a normal shuffle join, and adaptive execution may
-    still pick a broadcast at run time from the real sizes.
-    """
-    n = small.count()
-    side = F.broadcast(small) if n <= max_rows else small
-    return big.join(side, on, how)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy row work all cores when the input arrives in fewer partitions than that.
-
-    A large input already has many file splits and is returned as it is (no shuffle);
-    a small one stored as a single row group is spread by a round-robin repartition.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Join a side that is usually small; Spark broadcasts it if its measured size allows."""
+    return big.join(small, on, how)
