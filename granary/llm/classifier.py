@@ -91,30 +91,39 @@ def _gradients(model: Model, x: np.ndarray, begins: np.ndarray, labels: np.ndarr
             (tanh * sigmoid).T @ to_weight, document.T @ error, np.array([error.sum()])]
 
 
-def fit(texts: list[str], labels: list[int], epochs: int = 40, width: int = 32, seed: int = 7) -> Model:
-    """Fit a model by Adam on mini-batches of documents. Without texts it scores 0.5 throughout."""
+def fit(documents: list[np.ndarray], labels: list[int], epochs: int = 40, width: int = 32, seed: int = 7) -> Model:
+    """Fit a model by Adam on mini-batches of documents, each given as its passages' features.
+
+    Without documents the model scores 0.5 throughout.
+    """
     rng = np.random.default_rng(seed)
     start = lambda *shape: rng.normal(0, shape[0] ** -0.5, shape)
     model = Model(start(FEATURES, width), np.zeros(width), start(width, width // 2), start(width, width // 2),
                   start(width // 2), np.zeros(width), np.zeros(1))
-    if not texts:
-        return model
-    x, begins = passages(texts)
-    ends, y = np.append(begins[1:], len(x)), np.asarray(labels, float)
+    y = np.asarray(labels, float)
     mean, square = ([np.zeros_like(w) for w in model] for _ in range(2))
     step = 0
     for _ in range(epochs):
-        for batch in np.array_split(rng.permutation(len(texts)), max(1, len(texts) // 64)):
-            rows = np.concatenate([np.arange(begins[k], ends[k]) for k in batch])
-            sizes = ends[batch] - begins[batch]
+        for batch in np.array_split(rng.permutation(len(documents)), max(1, len(documents) // 64)) if documents else ():
+            bags = [documents[k] for k in batch]
+            sizes = np.array([len(bag) for bag in bags])
             step += 1
-            for w, g, m, s in zip(model, _gradients(model, x[rows], np.cumsum(sizes) - sizes, y[batch]), mean, square, strict=True):
+            for w, g, m, s in zip(model, _gradients(model, np.concatenate(bags), np.cumsum(sizes) - sizes, y[batch]), mean, square, strict=True):
                 m += 0.1 * (g - m)
                 s += 0.001 * (g ** 2 - s)
                 w -= 0.005 * (m / (1 - 0.9 ** step) / (np.sqrt(s / (1 - 0.999 ** step)) + 1e-8) + 1e-3 * w)
     return model
 
 
+def passage_features(text: Column) -> Column:
+    """The features of a text's passages, as 32-bit floats in one binary value."""
+    @F.arrow_udf("binary")
+    def features(texts: pa.Array) -> pa.Array:
+        return pa.array([passages([text.as_py() or ""])[0].tobytes() for text in texts], pa.binary())
+
+    return features(text)
+
+
 def held_out(doc_id: Column) -> Column:
     """Whether a document's label is set aside for measuring: a third of all ids."""
     return F.crc32(doc_id.cast("string")) % 3 == 1
@@ -123,14 +132,15 @@ def held_out(doc_id: Column) -> Column:
 def train(documents: DataFrame, labels: DataFrame, label: str = "quality", most: int = TRAINING_DOCUMENTS) -> Model:
     """Fit a model on up to ``most`` labelled documents that are not held out.
 
-    The sample is drawn by a hash of doc_id, the same for the same table. Null labels, null
+    Their passages are encoded where the texts are; only the features travel. The sample is drawn by a hash of doc_id, the same for the same table. Null labels, null
     ids and labels without a document say nothing.
     """
     drawn = (labels.where(F.col(label).isNotNull() & ~held_out(F.col("doc_id")))
              .select("doc_id", F.col(label).alias("label")).orderBy(F.xxhash64("doc_id", F.lit("sample")), "doc_id").limit(most))
-    rows = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").collect()
-    rows.sort(key=lambda r: (r["doc_id"], r["text"] or ""))
-    return fit([r["text"] or "" for r in rows], [r["label"] for r in rows])
+    rows = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select(
+        "doc_id", passage_features(F.col("text")).alias("features"), "label").collect()
+    rows.sort(key=lambda r: (r["doc_id"], r["features"]))
+    return fit([np.frombuffer(r["features"], np.float32).reshape(-1, FEATURES) for r in rows], [r["label"] for r in rows])
 
 
 def score(text: Column, model: Model) -> Column:

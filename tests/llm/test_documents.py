@@ -155,7 +155,7 @@ def test_classifier_learns_from_a_telling_passage():
     bad = [prose(1000 + k, rng.randint(50, 300)) + " BUY!! NOW!! " * 60 for k in range(150)]
     data = [(t, 1) for t in good] + [(t, 0) for t in bad]
     rng.shuffle(data)
-    model = classifier.fit([t for t, _ in data[:300]], [y for _, y in data[:300]], epochs=15)
+    model = classifier.fit([classifier.passages([t])[0] for t, _ in data[:300]], [y for _, y in data[:300]], epochs=15)
     right = [(s >= 0.5) == y for s, (_, y) in zip(classifier.scores(model, [t for t, _ in data[300:]]), data[300:], strict=True)]
     assert sum(right) / len(right) > 0.95
     assert 0 <= classifier.scores(model, [""])[0] <= 1
