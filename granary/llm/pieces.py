@@ -33,9 +33,9 @@ RUNS = re.compile(f"{SPACE}+[^{SPACE}]*").findall
 #: Segments longer than this are merged one by one.
 LONG = 200
 #: Segments that a worker remembers; beyond it starts anew, which costs time only.
-REMEMBERED = 1_000_000
+REMEMBERED = 250_000
 #: Texts are encoded in groups of about so many characters, which bounds a worker's memory.
-GROUP_CHARS = 4_000_000
+GROUP_CHARS = 1_000_000
 
 
 class PairTable:

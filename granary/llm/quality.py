@@ -25,8 +25,8 @@ BLANKS = b" \t\n\x0b\x0c\r"
 CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, string.whitespace, ".,;:'\"()-?", "!#*$%&|<>/\\=+~^_@[]{}`")
 #: A word or language below this share is not common. At most 1 / share of each can exist.
 COMMON_SHARE = 0.002
-#: Distinct words that a task counts before it hands them on.
-COUNTED = 200_000
+#: Distinct words, over all languages, that a task counts before it hands them on.
+COUNTED = 400_000
 
 
 def _class_table() -> np.ndarray:
@@ -56,36 +56,37 @@ def class_counts(text: bytes) -> np.ndarray:
 
 def language_counts(documents: DataFrame) -> DataFrame:
     """How often each character class and lower-cased word occurs: lang, kind, item, n."""
-    schema = "lang string, kind string, item string, n long"
+    names = ["lang", "kind", "item", "n"]
 
-    def flush(counts: dict) -> pa.RecordBatch:
-        rows = [(lang, kind, item, n) for (lang, kind), items in counts.items() for item, n in items.items()]
-        columns = list(zip(*rows, strict=True)) or [()] * 4
-        kinds = (pa.string(), pa.string(), pa.string(), pa.int64())
-        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["lang", "kind", "item", "n"])
+    def flush(counts: dict[tuple[str, str], Counter]) -> Iterator[pa.RecordBatch]:
+        while counts:
+            (lang, kind), items = counts.popitem()
+            n = len(items)
+            yield pa.RecordBatch.from_arrays(
+                [pa.repeat(lang, n), pa.repeat(kind, n), pa.array(items, pa.binary()).cast(pa.string()),
+                 pa.array(items.values(), pa.int64())], names)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[tuple, Counter] = {}
+        counts: dict[tuple[str, str], Counter] = {}
+        distinct = 0
         for batch in batches:
             for lang, text in zip(batch["lang"], batch["text"], strict=True):
                 lang, raw = lang.as_py() or "", (text.as_py() or "").encode()
                 words = counts.setdefault((lang, "word"), Counter())
+                distinct -= len(words)
                 words.update(raw.lower().split())
-                counts.setdefault((lang, "class"), Counter()).update(dict(enumerate(class_counts(raw).tolist())))
-                if len(words) > COUNTED:
-                    yield flush(_as_text(counts))
-                    counts = {}
-        yield flush(_as_text(counts))
-
-    return (documents.select("lang", "text").mapInArrow(count, schema)
+                distinct += len(words)
+                counts.setdefault((lang, "class"), Counter()).update(
+                    {str(k).encode(): n for k, n in enumerate(class_counts(raw).tolist())})
+                if distinct > COUNTED:
+                    yield from flush(counts)
+                    distinct = 0
+        yield from flush(counts)
+
+    return (documents.select("lang", "text").mapInArrow(count, "lang string, kind string, item string, n long")
             .groupBy("lang", "kind", "item").agg(F.sum("n").alias("n")))
 
 
-def _as_text(counts: dict) -> dict:
-    return {(lang, kind): {(i.decode() if isinstance(i, bytes) else str(i)): n for i, n in items.items()}
-            for (lang, kind), items in counts.items()}
-
-
 class Reference(NamedTuple):
     """A language's usual text: shares of character classes, common words and their shares."""
 
@@ -100,7 +101,7 @@ def references(documents: DataFrame, share: float = COMMON_SHARE) -> dict[str, R
     Words and languages count as common from a share of ``share`` on, which bounds what
     reaches the driver: 1 / share languages of 1 / share words each.
     """
-    counts = language_counts(documents).persist()
+    stored = counts = language_counts(documents).persist()
     all_languages = counts.groupBy("kind", "item").agg(F.sum("n").alias("n")).select(F.lit("").alias("lang"), "kind", "item", "n")
     counts = counts.where("lang != ''").unionByName(all_languages)
     totals = counts.groupBy("lang", "kind").agg(F.sum("n").alias("total"))
@@ -109,6 +110,7 @@ def references(documents: DataFrame, share: float = COMMON_SHARE) -> dict[str, R
     rows = (counts.join(F.broadcast(totals), ["lang", "kind"]).join(F.broadcast(common), "lang")
             .where((F.col("kind") == "class") | (F.col("n") >= share * F.col("total")))
             .select("lang", "kind", "item", (F.col("n") / F.col("total")).alias("share")).collect())
+    stored.unpersist()
     found = {}
     for lang in {r["lang"] for r in rows}:
         classes = np.zeros(len(CLASSES) + 1)
