@@ -35,7 +35,7 @@ def text_fingerprint(text: str, shingle: int) -> int:
     if not words:
         return 0
     runs = zip(*(words[k:] for k in range(shingle)), strict=False) if len(words) > shingle else [words]
-    hashes = np.array([xxhash.xxh64_intdigest(b" ".join(run), 42) for run in runs], "<u8")
+    hashes = np.fromiter((xxhash.xxh64_intdigest(b" ".join(run), 42) for run in runs), "<u8")
     ones = sum(np.unpackbits(hashes[k:k + BLOCK].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(0, dtype=np.int64)
                for k in range(0, len(hashes), BLOCK))
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view("<i8")[0])
