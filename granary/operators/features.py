@@ -16,11 +16,10 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from granary.operators.keys import surrogate_key
 from granary.operators.stats import exact_quantiles, mode, moments, order_statistics, present
 from granary.sources.files import materialize
 
-MAX_CATEGORIES = 100_000
-
 
 def _c(name: str) -> Column:
     return F.col(f"`{name}`")
@@ -100,7 +99,6 @@ def impute_by_sampling(df: DataFrame, column: str, id_col: str, seed: int) -> Da
     row's id and the seed, never on partitioning, and the donor join is an ordinary
     equi-join on a uniformly spread key.
     """
-    from granary.operators.keys import surrogate_key
     observed = df.where(present(_c(column))).select(_c(id_col).alias("_donor_id"), _c(column).alias("_v"))
     donors = surrogate_key(observed, ["_v", "_donor_id"], "_donor")
     m = donors.count()
@@ -230,18 +228,13 @@ def category_codes(df: DataFrame, column: str, by_first_appearance: str | None =
     else:
         firsts = vals.agg(F.count(F.lit(1)).alias("_n"))
         order = ["value"]
-    from granary.operators.keys import surrogate_key
     return surrogate_key(firsts, order, "code", start=0).select("value", F.col("code").cast("int"))
 
 
-def small_categories(df: DataFrame, column: str, order: Sequence[Column], k: int | None = None) -> list:
-    """The distinct non-null values of a low-cardinality column (checked), in ``order``."""
+def top_categories(df: DataFrame, column: str, k: int) -> list:
+    """The ``k`` most frequent non-null values of a column, the smaller first on ties."""
     counts = df.where(_c(column).isNotNull()).groupBy(_c(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
-    picked = counts.orderBy(*order)
-    rows = picked.limit(k).collect() if k else picked.limit(MAX_CATEGORIES + 1).collect()
-    if not k and len(rows) > MAX_CATEGORIES:
-        raise ValueError(f"{column} has more than {MAX_CATEGORIES} categories")
-    return [r["value"] for r in rows]
+    return [r["value"] for r in counts.orderBy(F.desc("n"), F.asc("value")).limit(k).collect()]
 
 
 # ---- binning -------------------------------------------------------------------------
@@ -256,7 +249,7 @@ def count_below(col: Column, edges: Sequence[float], inclusive: bool) -> Column:
     return F.when(col.isNotNull(), total)
 
 
-def kmeans_1d(df: DataFrame, column: str, k: int = 10, tol: float = 1e-9, max_iter: int = 1000) -> list[float]:
+def kmeans_1d(df: DataFrame, column: str, k: int = 10, tol: float = 1e-9) -> list[float]:
     """One-dimensional k-means from uniform starts; returns sorted centres.
 
     Values are first reduced to (value, count) pairs. Each round assigns a value to
@@ -272,7 +265,7 @@ def kmeans_1d(df: DataFrame, column: str, k: int = 10, tol: float = 1e-9, max_it
         return []
     width = (hi - lo) / k
     centres = [lo + width * (i + 0.5) for i in range(k)]
-    for _ in range(max_iter):
+    while True:
         mids = [(a + b) / 2 for a, b in zip(centres, centres[1:])]
         cluster = count_below(F.col("v"), mids, inclusive=False)
         sums = {r["c"]: (r["sw"], r["w"]) for r in values.groupBy(cluster.alias("c")).agg(

@@ -1,9 +1,9 @@
 """Surrogate keys and one-row-per-key selection.
 
 ``surrogate_key`` numbers rows 1..n without gaps in the order of a business key,
-without funnelling the table through one task: rows are split into value ranges of
-the leading key, each range is numbered by a window partitioned on the range, and
-a small broadcast table of running range sizes turns local numbers into global ones.
+without funnelling the table through one task: rows are range-partitioned on the key,
+each range is numbered by a window partitioned on the range, and a small table of running
+range sizes turns local numbers into global ones.
 
 The per-key pickers use aggregates of structs instead of windows, so Spark combines
 map-side before the shuffle and a hot key never lands whole in one window task.
@@ -14,62 +14,25 @@ from __future__ import annotations
 import math
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.ml.feature import Bucketizer
 
-# Rows numbered by one window task, and the most ranges a table is split into.
-ROWS_PER_RANGE = 4_000_000
-MAX_RANGES = 65_536
-# Above this many boundaries the range lookup is a JVM binary search, not a CASE tree.
-TREE_LIMIT = 256
-
-
-def _range_tree(col: Column, bounds: list, lo: int, hi: int) -> Column:
-    """Index of the value range of ``col``: the number of bounds <= col (binary search)."""
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(col < F.lit(bounds[mid]), _range_tree(col, bounds, lo, mid)).otherwise(
-        _range_tree(col, bounds, mid + 1, hi)
-    )
+from granary.sources.files import materialize
 
+# Rows numbered by one window task.
+ROWS_PER_RANGE = 4_000_000
 
-def _range_count(df: DataFrame, rows_per_range: int, max_rows: int | None) -> tuple[int, int]:
-    """(number of ranges, row count or bound); a bound that fits one range saves the count."""
-    if max_rows is not None and max_rows <= rows_per_range:
-        return 1, max_rows
-    n = df.count()
-    return max(1, min(MAX_RANGES, math.ceil(n / rows_per_range))), n
 
+def key_ranges(df: DataFrame, order_by: Sequence[str], ranges: int) -> DataFrame:
+    """Add ``_range``: rows of a higher range come after all rows of a lower one in ``order_by``.
 
-def _label_ranges(df: DataFrame, lead: str, ranges: int, n: int) -> DataFrame:
-    """Add ``_range``: the value range of the leading key, from one quantile (or sample) pass."""
+    Several ranges are written once as a table, so that each later pass sees the same ranges
+    and none computes ``df`` again. Ranges split on the whole order, not on its first column.
+    """
     if ranges == 1:
         return df.withColumn("_range", F.lit(0))
-    dtype = df.schema[lead].dataType
-    numeric = isinstance(dtype, T.NumericType) and not isinstance(dtype, T.DecimalType)
-    probs = [i / ranges for i in range(1, ranges)]
-    if numeric:
-        accuracy = max(10_000, 20 * ranges)
-        qs = df.agg(F.percentile_approx(F.col(lead).cast("double"), probs, accuracy)).first()[0] or []
-    else:
-        frac = min(1.0, 50.0 * ranges / max(n, 1))
-        sample = sorted(
-            r[0] for r in df.select(lead).where(F.col(lead).isNotNull()).sample(frac, 17).collect()
-        )
-        qs = [sample[int(p * len(sample))] for p in probs] if sample else []
-    bounds = sorted(set(qs))
-    if numeric and len(bounds) > TREE_LIMIT:
-        splits = [-math.inf] + bounds + [math.inf]
-        keyed = df.withColumn("_lead", F.col(lead).cast("double"))
-        binned = Bucketizer(splits=splits, inputCol="_lead", outputCol="_bin", handleInvalid="keep").transform(keyed)
-        return binned.withColumn("_range", F.when(F.col(lead).isNull(), F.lit(0))
-                                 .otherwise(F.col("_bin").cast("int"))).drop("_lead", "_bin")
-    col = F.col(lead).cast("double") if numeric else F.col(lead)
-    label = F.when(F.col(lead).isNull(), F.lit(0)).otherwise(_range_tree(col, bounds, 0, len(bounds)))
-    return df.withColumn("_range", label)
+    spread = df.repartitionByRange(ranges, *[F.col(f"`{c}`") for c in order_by])
+    return materialize(df.sparkSession, spread.withColumn("_range", F.spark_partition_id()), "key_ranges")
 
 
 def surrogate_key(df: DataFrame, order_by: Sequence[str], name: str, start: int = 1,
@@ -78,12 +41,11 @@ def surrogate_key(df: DataFrame, order_by: Sequence[str], name: str, start: int
 
     The order should be total (unique keys); equal keys get distinct but arbitrary
     numbers. The key column is placed first. ``max_rows`` is an optional upper bound on
-    the row count that saves the counting pass when it fits one range.
+    the row count that saves counting ``df``.
     """
-    order_by = list(order_by)
     cols = [F.col(f"`{c}`") for c in df.columns]
-    ranges, n = _range_count(df, rows_per_range, max_rows)
-    labelled = _label_ranges(df, order_by[0], ranges, n)
+    ranges = max(1, math.ceil((df.count() if max_rows is None else max_rows) / rows_per_range))
+    labelled = key_ranges(df, order_by, ranges)
     local = F.row_number().over(Window.partitionBy("_range").orderBy(*[F.col(f"`{c}`") for c in order_by]))
     if ranges == 1:
         numbered = labelled.withColumn(name, (local + F.lit(start - 1)).cast("bigint"))
@@ -93,9 +55,8 @@ def surrogate_key(df: DataFrame, order_by: Sequence[str], name: str, start: int
         "_range",
         (F.sum("_size").over(Window.orderBy("_range")) - F.col("_size")).alias("_offset"),
     )
-    # At most MAX_RANGES rows: a proven bound, so the broadcast is always safe.
-    numbered = labelled.join(F.broadcast(offsets), "_range").withColumn(
-        name, (local + F.col("_offset") + F.lit(start - 1)).cast("bigint"))
+    numbered = labelled.withColumn("_local", local).join(offsets, "_range").withColumn(
+        name, (F.col("_local") + F.col("_offset") + F.lit(start - 1)).cast("bigint"))
     return numbered.select(F.col(name), *cols)
 
 

@@ -19,7 +19,9 @@ from typing import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Distinct values of one group numbered by one window task.
+from granary.operators.keys import key_ranges
+
+# Distinct values numbered by one window task.
 VALUES_PER_RANGE = 2_000_000
 
 
@@ -37,13 +39,6 @@ def long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return stacked.where(present(F.col("value")))
 
 
-def _tree(col: Column, bounds: list, lo: int, hi: int) -> Column:
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(col < F.lit(bounds[mid]), _tree(col, bounds, lo, mid)).otherwise(_tree(col, bounds, mid + 1, hi))
-
-
 def order_statistics(values: DataFrame, positions: Mapping[object, Sequence[int]]) -> dict:
     """Values at 0-based sorted ``positions`` per group of a (group, value) table.
 
@@ -51,24 +46,13 @@ def order_statistics(values: DataFrame, positions: Mapping[object, Sequence[int]
     repeated k times occupies k consecutive positions.
     """
     counted = values.groupBy("group", "value").agg(F.count(F.lit(1)).alias("c"))
-    sizes = {r["group"]: r["d"] for r in counted.groupBy("group").agg(F.count(F.lit(1)).alias("d")).collect()}
-    wide = {g: d for g, d in sizes.items() if d > VALUES_PER_RANGE}
-    label = F.lit(0)
-    if wide:
-        probs_by = {g: [i / math.ceil(d / VALUES_PER_RANGE) for i in range(1, math.ceil(d / VALUES_PER_RANGE))]
-                    for g, d in wide.items()}
-        for g, probs in probs_by.items():
-            qs = counted.where(F.col("group") == F.lit(g)).agg(
-                F.percentile_approx("value", probs, 10000)).first()[0]
-            bounds = sorted(set(qs))
-            label = F.when(F.col("group") == F.lit(g), _tree(F.col("value"), bounds, 0, len(bounds))).otherwise(label)
-    labelled = counted.withColumn("_range", label)
+    labelled = key_ranges(counted, ["group", "value"], max(1, math.ceil(counted.count() / VALUES_PER_RANGE)))
     range_sizes = labelled.groupBy("group", "_range").agg(F.sum("c").alias("_size"))
     offsets = range_sizes.select(
         "group", "_range",
         (F.sum("_size").over(Window.partitionBy("group").orderBy("_range")) - F.col("_size")).alias("_offset"))
     running = Window.partitionBy("group", "_range").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    spans = labelled.join(F.broadcast(offsets), ["group", "_range"]).select(
+    spans = labelled.join(offsets, ["group", "_range"]).select(
         "group", "value",
         (F.sum("c").over(running) + F.col("_offset")).alias("_end"), "c")
     wanted = values.sparkSession.createDataFrame(

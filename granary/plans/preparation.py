@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from granary.operators.features import (Preparation, box_cox, category_codes, clamp, count_below,
                                         fit_power_pair, fit_scalers, impute_by_sampling, indicator,
-                                        kmeans_1d, scaled, small_categories, yeo_johnson)
+                                        kmeans_1d, scaled, top_categories, yeo_johnson)
 from granary.operators.stats import exact_quantiles, mode, moments, present
 from granary.session import join_small, run_folder
 from granary.sources.files import materialize
@@ -191,10 +191,10 @@ def rare_label_grouping(spark: SparkSession, folder: str, threshold: float = 0.0
 def one_hot_embarked(spark: SparkSession, folder: str) -> DataFrame:
     """k-1 indicators for the embarkation port in sorted order, the first dropped (long form)."""
     df = passengers(spark, folder)
-    cats = small_categories(df, "embarked", [F.asc("value")])[1:]
-    if not cats:
-        return spark.createDataFrame([], "passenger_id bigint, category string, indicator int")
-    long = df.select("passenger_id", "embarked", F.explode(F.array(*[F.lit(c) for c in cats])).alias("category"))
+    ports = df.agg(F.array_sort(F.collect_set("embarked")).alias("ports"))
+    # The list of ports is computed once, inside the query, however many there are.
+    later = ports.select(F.slice("ports", F.lit(2), F.greatest(F.size("ports") - 1, F.lit(0)))).scalar()
+    long = df.select("passenger_id", "embarked", F.explode(later).alias("category"))
     return long.select("passenger_id", "category",
                        F.coalesce((F.col("embarked") == F.col("category")).cast("int"), F.lit(0)).alias("indicator"))
 
@@ -202,7 +202,7 @@ def one_hot_embarked(spark: SparkSession, folder: str) -> DataFrame:
 def one_hot_top_cabins(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
     """Indicators for the ``k`` most frequent cabins (long form)."""
     df = passengers(spark, folder)
-    labels = small_categories(df, "cabin", [F.desc("n"), F.asc("value")], k=k)
+    labels = top_categories(df, "cabin", k)
     if not labels:
         return spark.createDataFrame([], "passenger_id bigint, feature string, indicator int")
     long = df.select("passenger_id", "cabin", F.explode(F.array(*[F.lit(c) for c in labels])).alias("label"))

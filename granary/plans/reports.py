@@ -104,13 +104,15 @@ def orphan_customer_orders(spark: SparkSession, folder: str) -> DataFrame:
     return per.join(buyers, "customer_id", "left_anti").select("order_id", "customer_id", "line_rows")
 
 
-def distinct_order_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return distinct_first_landing(read_table(spark, folder, "order_lines"), "order_detail_id")
+def distinct_order_lines(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """The named columns of each order line, taken from its earliest landing file."""
+    lines = read_table(spark, folder, "order_lines").select("order_detail_id", "landing_file", *columns)
+    return distinct_first_landing(lines, "order_detail_id")
 
 
 def sales_by_customer(spark: SparkSession, folder: str) -> DataFrame:
     """Quantity and unit price totals per customer last name over distinct order lines."""
-    per_customer = distinct_order_lines(spark, folder).groupBy("customer_id").agg(
+    per_customer = distinct_order_lines(spark, folder, "customer_id", "quantity", "unit_price").groupBy("customer_id").agg(
         F.sum("quantity").alias("q"), F.sum("unit_price").alias("p"))
     buyers = read_table(spark, folder, "buyers").select("customer_id", "last_name")
     joined = per_customer.join(buyers, "customer_id")
@@ -142,7 +144,7 @@ def customer_monthly_line_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def best_customers(spark: SparkSession, folder: str, min_units: int = 750) -> DataFrame:
     """Customers whose floored unit total over distinct lines reaches ``min_units``."""
-    per = distinct_order_lines(spark, folder).groupBy("customer_id").agg(
+    per = distinct_order_lines(spark, folder, "customer_id", "quantity").groupBy("customer_id").agg(
         F.floor(F.sum("quantity")).cast("bigint").alias("total_units"))
     best = per.where(F.col("total_units") >= min_units)
     buyers = read_table(spark, folder, "buyers").select("customer_id", "company")
@@ -168,7 +170,7 @@ def latest_order_per_customer(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_products_by_revenue(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The ten products with the highest net revenue over distinct lines."""
-    lines = distinct_order_lines(spark, folder)
+    lines = distinct_order_lines(spark, folder, "product_id", "quantity", "unit_price", "discount")
     rev = (F.col("quantity") * F.col("unit_price") * (F.lit(1) - F.col("discount")))
     per = lines.where(rev.isNotNull()).groupBy("product_id").agg(F.sum(rev).alias("revenue"))
     names = read_table(spark, folder, "products").select("product_id", "product_name")
@@ -321,7 +323,9 @@ def inventory_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def purchases_by_supplier(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct purchase lines per supplier company and product: quantity, unit cost and list price totals."""
-    lines = distinct_first_landing(read_table(spark, folder, "purchase_lines"), "purchase_order_detail_id")
+    landed = read_table(spark, folder, "purchase_lines").select(
+        "purchase_order_detail_id", "landing_file", "supplier_id", "product_id", "quantity", "unit_cost")
+    lines = distinct_first_landing(landed, "purchase_order_detail_id")
     per = lines.groupBy("supplier_id", "product_id").agg(
         F.sum("quantity").alias("q"), F.sum("unit_cost").alias("c"), F.count(F.lit(1)).alias("n"))
     suppliers = suppliers_of(read_table(spark, folder, "contacts")).select(

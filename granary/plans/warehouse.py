@@ -139,7 +139,9 @@ def order_fact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_inventory_fact(stock_moves: DataFrame, products: DataFrame) -> DataFrame:
-    moves = distinct_first_landing(stock_moves, "inventory_transaction_id")
+    moves = distinct_first_landing(stock_moves.select(
+        "inventory_transaction_id", "landing_file", "product_id", "transaction_type",
+        "transaction_created_date", "transaction_modified_date", "quantity"), "inventory_transaction_id")
     fact = lookup_key(moves, build_product_dimension(products), "product_id", "product_id",
                       "product_key", how="inner", broadcast_bounded=True)
     return fact.select(
@@ -195,8 +197,10 @@ def purchase_inventory_link(spark: SparkSession, folder: str) -> DataFrame:
     The inventory fact acts as a dimension of the purchase fact; it grows with the
     data, so the join is not hinted.
     """
-    lines = distinct_first_landing(read_table(spark, folder, "purchase_lines"),
-                                   "purchase_order_detail_id")
+    landed = read_table(spark, folder, "purchase_lines").select(
+        "purchase_order_id", "purchase_order_detail_id", "landing_file", "product_id", "inventory_id",
+        "quantity", "unit_cost")
+    lines = distinct_first_landing(landed, "purchase_order_detail_id")
     inv = build_inventory_fact(read_table(spark, folder, "stock_moves"),
                                read_table(spark, folder, "products"))
     inv_keys = surrogate_key(inv.select("inventory_transaction_id"), ["inventory_transaction_id"],

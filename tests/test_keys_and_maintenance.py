@@ -92,9 +92,16 @@ def test_delete_and_update_where_are_null_safe_and_idempotent(spark):
     assert {r["id"]: r["q"] for r in twice.collect()} == {1: 0, 2: None, 3: 7}
 
 
-def test_surrogate_key_with_many_ranges_uses_binary_search(spark, monkeypatch):
-    monkeypatch.setattr(keys, "TREE_LIMIT", 4)
+def test_surrogate_key_with_many_ranges(spark):
     df = spark.range(0, 3000).selectExpr("(id * 7919) % 3001 AS id", "id AS v")
     out = keys.surrogate_key(df, ["id"], "k", rows_per_range=100).orderBy("k").collect()
     assert [r["k"] for r in out] == list(range(1, 3001))
     assert [r["id"] for r in out] == sorted(r["id"] for r in out)
+
+
+def test_surrogate_key_splits_a_hot_leading_value(spark):
+    df = spark.range(0, 2000).selectExpr("'same' AS a", "id AS b").repartition(4)
+    ranges = keys.key_ranges(df, ["a", "b"], 8).groupBy("_range").count().collect()
+    assert len(ranges) > 4 and max(r["count"] for r in ranges) < 1000
+    out = keys.surrogate_key(df, ["a", "b"], "k", rows_per_range=250).orderBy("k").collect()
+    assert [(r["k"], r["b"]) for r in out] == [(i + 1, i) for i in range(2000)]
