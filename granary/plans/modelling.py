@@ -123,6 +123,10 @@ def pca_components(spark: SparkSession, folder: str) -> DataFrame:
                                  "component int, eigenvalue double, explained_variance_ratio double")
 
 
+# Split points that a tree weighs per column: every distinct age, and fares finely.
+SPLIT_POINTS = 1024
+
+
 def _assembled(df: DataFrame, features) -> DataFrame:
     return VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="skip").transform(df)
 
@@ -132,7 +136,7 @@ def tree_age_bins(spark: SparkSession, folder: str, depth: int = 3, seed: int =
     df = passengers(spark, folder)
     split = split_rows(df, "survived", "passenger_id", 0.3, seed)
     train = _assembled(split.where((F.col("split") == "train") & present(F.col("age"))), ["age"])
-    model = DecisionTreeRegressor(maxDepth=depth, labelCol="survived", seed=seed).fit(
+    model = DecisionTreeRegressor(maxDepth=depth, maxBins=SPLIT_POINTS, labelCol="survived", seed=seed).fit(
         train.withColumn("survived", F.col("survived").cast("double")))
     scored = model.transform(_assembled(df.where(present(F.col("age"))), ["age"]))
     out = df.select("passenger_id").join(scored.select("passenger_id", F.col("prediction").alias("age_tree")),
@@ -145,7 +149,7 @@ def tree_feature(spark: SparkSession, folder: str, seed: int = 7) -> DataFrame:
     df = passengers(spark, folder)
     usable = _assembled(df.where(present(F.col("age")) & present(F.col("fare"))), ["age", "fare"]) \
         .withColumn("survived", F.col("survived").cast("double"))
-    tree = DecisionTreeRegressor(labelCol="survived", seed=seed)
+    tree = DecisionTreeRegressor(maxBins=SPLIT_POINTS, labelCol="survived", seed=seed)
     grid = ParamGridBuilder().addGrid(tree.maxDepth, [3, 4, 30]).build()
     cv = CrossValidator(estimator=tree, estimatorParamMaps=grid, numFolds=5, seed=seed, parallelism=3,
                         evaluator=RegressionEvaluator(labelCol="survived", metricName="mse"))
