@@ -122,6 +122,54 @@ def test_repeated_passages_link_documents_that_share_fifty_words(corpus, nothing
     assert passages.repeated_passages(nothing).count() == 0
 
 
+def with_changes(text: str, places: list[int]) -> str:
+    words = text.split()
+    for place in places:
+        words[place] = f"changed{place}"
+    return " ".join(words)
+
+
+def test_lookalikes_of_a_passage_do_not_hide_its_copy(spark):
+    rng = random.Random(5)
+    texts, copies = [], set()
+    for group in range(12):
+        passage = prose(300 + group, 50)
+        for k in range(22):
+            changes = [] if k in (10, 21) else [rng.randrange(5, 24), rng.randrange(26, 45)]
+            texts.append(f"{prose(400 + len(texts), 30)} {with_changes(passage, changes)} {prose(800 + len(texts), 30)}")
+        copies.add((len(texts) - 1, len(texts) - 12))
+    rows = passages.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert copies <= {(r.doc_id, r.other) for r in rows}
+
+
+def test_each_shared_part_and_place_has_its_row(spark):
+    head, foot, twice = prose(700, 60), prose(701, 70), prose(702, 55)
+    texts = [f"{head} {prose(710 + k, 300)} {foot}" for k in range(2)]
+    texts += [f"{twice} {prose(720, 90)} {twice}", f"{prose(721, 20)} {twice}"]
+    rows = passages.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    want = [(1, 0, 59, 0, 0, 59), (1, 360, 429, 0, 360, 429), (3, 20, 74, 2, 0, 54), (3, 20, 74, 2, 145, 199)]
+    found = sorted((r.doc_id, r.start, r.end, r.other, r.other_start, r.other_end) for r in rows)
+    assert len(found) == len(want)
+    # Up to five words beside a part leave the similarity above its limit.
+    assert all(abs(a - b) <= 5 for x, y in zip(found, want, strict=True) for a, b in zip(x, y, strict=True))
+
+
+def test_no_passage_at_the_limit_of_similarity_is_missed(spark):
+    rng = random.Random(8)
+    texts, pairs = {}, set()
+    for k in range(0, 900, 2):
+        passage, at = prose(1000 + k, 50), rng.randrange(5, 45)
+        words = passage.split()
+        words[at:at + (k % 3 != 1)] = ["other"] * (k % 3 != 2)  # one word changed, added or left out
+        for doc_id, text in ((k, passage), (k + 1, " ".join(words))):
+            texts[doc_id] = f"{prose(3000 + doc_id, rng.randrange(40))} {text} {prose(5000 + doc_id, rng.randrange(40))}"
+        sets = [{tuple(x[i:i + 5]) for i in range(len(x) - 4)} for x in (passage.split(), words)]
+        assert len(sets[0] & sets[1]) >= 0.8 * len(sets[0] | sets[1])
+        pairs.add((k + 1, k))
+    rows = passages.repeated_passages(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.other) for r in rows} == pairs
+
+
 def test_quality_measures_and_verdicts(corpus, nothing, spark):
     docs, texts = corpus
     found = {r.doc_id: r.quality for r in quality.judged(docs).collect()}
