@@ -25,6 +25,8 @@ BLANKS = b" \t\n\x0b\x0c\r"
 CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, string.whitespace, ".,;:'\"()-?", "!#*$%&|<>/\\=+~^_@[]{}`")
 #: A word or language below this share is not common. At most 1 / share of each can exist.
 COMMON_SHARE = 0.002
+#: Words from which on a language has a reference, however small its share.
+ENOUGH_WORDS = 20_000
 #: Distinct words, over all languages, that a task counts before it hands them on.
 COUNTED = 400_000
 
@@ -96,17 +98,18 @@ class Reference(NamedTuple):
 
 
 def references(documents: DataFrame, share: float = COMMON_SHARE) -> dict[str, Reference]:
-    """A reference for each common language, and one for all texts together under ``""``.
+    """A reference for each language with enough text, and one for all texts together under ``""``.
 
-    Words and languages count as common from a share of ``share`` on, which bounds what
-    reaches the driver: 1 / share languages of 1 / share words each.
+    A share of ``share`` or ``ENOUGH_WORDS`` words are enough. A language's words count as
+    common from a share of ``share`` on, so 1 / share of them at most reach the driver.
     """
     stored = counts = language_counts(documents).persist()
     all_languages = counts.groupBy("kind", "item").agg(F.sum("n").alias("n")).select(F.lit("").alias("lang"), "kind", "item", "n")
     counts = counts.where("lang != ''").unionByName(all_languages)
     totals = counts.groupBy("lang", "kind").agg(F.sum("n").alias("total"))
     whole = totals.where("lang = '' and kind = 'word'").select(F.col("total").alias("whole"))
-    common = totals.where("kind = 'word'").join(F.broadcast(whole)).where(F.col("total") >= share * F.col("whole")).select("lang")
+    common = totals.where("kind = 'word'").join(F.broadcast(whole)).where(
+        (F.col("total") >= share * F.col("whole")) | (F.col("total") >= ENOUGH_WORDS)).select("lang")
     rows = (counts.join(F.broadcast(totals), ["lang", "kind"]).join(F.broadcast(common), "lang")
             .where((F.col("kind") == "class") | (F.col("n") >= share * F.col("total")))
             .select("lang", "kind", "item", (F.col("n") / F.col("total")).alias("share")).collect())
@@ -155,8 +158,8 @@ def repeated_lines(text: bytes) -> int:
 def measured(text: Column, lang: Column, usual: dict[str, Reference]) -> Column:
     """A struct of a text's counts and its distances from its language's usual text.
 
-    A null text counts as empty. A language without a reference is compared with all texts
-    together; without any reference both distances are zero.
+    A null text counts as empty. A text without a language is compared with all texts
+    together; for a language without a reference both distances are zero.
     """
     kinds = {"n_words": "long", "word_chars": "long", "n_symbols": "long", "n_dup_lines": "long",
              "n_repeat_words": "long", "class_distance": "double", "word_distance": "double"}
@@ -169,7 +172,7 @@ def measured(text: Column, lang: Column, usual: dict[str, Reference]) -> Column:
             text = text.as_py() or ""
             raw = text.encode()
             words = raw.split()
-            reference = usual.get(lang.as_py() or "") or usual.get("", nothing)
+            reference = usual.get(lang.as_py() or "", nothing)
             other = len(reference.words)
             common = np.bincount([reference.words.get(w, other) for w in raw.lower().split()], minlength=other + 1)
             rows.append((

@@ -181,6 +181,15 @@ def test_quality_measures_and_verdicts(corpus, nothing, spark):
     assert quality.judged(nothing).count() == 0
 
 
+def test_rare_languages_are_not_held_against_others(spark):
+    words = lambda lang, n: " ".join(f"{lang}{k % 40}" for k in random.Random(n).choices(range(200), k=n))
+    rows = [(k, words("common", 2000), "aa") for k in range(60)] + [(100 + k, words("rare", 2100), "bb") for k in range(10)] + [(200, words("single", 150), "cc")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert set(quality.references(docs, share=0.5)) == {"", "aa", "bb"}
+    found = {r.doc_id: r.quality for r in quality.judged(docs).collect()}
+    assert found[200].word_distance == 0 and found[200].kept
+
+
 def test_secrets_are_located_in_characters(spark):
     # Made-up strings in the shape of credentials.
     key = "Zq7pXv2LkT9wBn4RfYc8Hd3Js"
