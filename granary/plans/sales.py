@@ -25,6 +25,34 @@ def units_in_stock(spark: SparkSession, folder: str) -> DataFrame:
     return moves.distinct().groupBy("product_id").agg(F.coalesce(F.sum(signed), F.lit(0)).alias("units"))
 
 
+def sales_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines, quantity and revenue by category, country, customer, employee and product, in one table.
+
+    Lines are summed per customer, employee and product first; only these sums meet the
+    master tables and are spread over the five reports.
+    """
+    factors = [F.col(c) for c in ("quantity", "unit_price", "discount")]
+    lines = read_table(spark, folder, "order_lines").drop("landing_file").distinct()
+    sold = lines.groupBy("customer_id", "employee_id", "product_id").agg(
+        F.count("*").alias("line_count"), F.sum("quantity").alias("total_quantity"), F.sum(factors[0] * factors[1] * (1 - factors[2])).alias("revenue"))
+
+    def master(name: str, key: str, **columns: str) -> DataFrame:
+        rows = read_table(spark, folder, name)
+        rows = rows.where("contact_kind = 'employee'") if name == "contacts" else rows
+        return rows.groupBy(F.col(key).alias(columns.pop("to"))).agg(*(F.min(c).alias(new) for new, c in columns.items()))
+
+    known = (sold.join(master("products", "product_id", to="product_id", category="category", product_name="product_name"), "product_id", "left")
+             .join(master("buyers", "customer_id", to="customer_id", country="country_region", company="company"), "customer_id", "left")
+             .join(master("contacts", "contact_id", to="employee_id", last_name="last_name"), "employee_id", "left"))
+    reports = {"Category": ("category", "category"), "Country/Region": ("country", "country"), "Customer": ("customer_id", "company"),
+               "Employee": ("employee_id", "last_name"), "Product": ("product_id", "product_name")}
+    entry = lambda report, key, name: F.struct(
+        F.lit(report).alias("report"), F.col(key).cast("string").alias("group_key"), F.col(name).alias("group_name"))
+    entries = F.explode(F.array(*(entry(report, key, name) for report, (key, name) in reports.items())))
+    return (known.select(entries.alias("entry"), "line_count", "total_quantity", "revenue").groupBy("entry.report", "entry.group_key")
+            .agg(F.max("entry.group_name").alias("group_name"), *(F.sum(c).alias(c) for c in ("line_count", "total_quantity", "revenue"))))
+
+
 def category_stock_alerts(spark: SparkSession, folder: str, cheap: float = 20, low: int = 5) -> DataFrame:
     """Per category, how many products cost less than ``cheap`` and how many have under ``low`` units."""
     products = read_table(spark, folder, "products").select("product_id", "category", "list_price")
@@ -167,3 +195,23 @@ SELECT 'hour' AS step, slot, count(DISTINCT order_id) AS order_count FROM h LEFT
 UNION ALL
 SELECT 'month_end', last_day(slot)::TIMESTAMP, count(DISTINCT order_id) FROM m LEFT JOIN o ON date_trunc('month', order_date) = slot GROUP BY slot
 """
+
+
+SALES_REPORTS_SQL = """
+WITH lines AS (
+    SELECT l.*, p.category, p.product_name, b.country_region, b.company, e.last_name
+    FROM (SELECT DISTINCT * EXCLUDE (landing_file) FROM order_lines) l
+    LEFT JOIN (SELECT product_id, min(category) AS category, min(product_name) AS product_name FROM products GROUP BY ALL) p USING (product_id)
+    LEFT JOIN (SELECT customer_id, min(country_region) AS country_region, min(company) AS company FROM buyers GROUP BY ALL) b USING (customer_id)
+    LEFT JOIN (SELECT contact_id AS employee_id, min(last_name) AS last_name FROM contacts WHERE contact_kind = 'employee' GROUP BY ALL) e USING (employee_id)
+), entries AS (
+    SELECT 'Category' AS report, category AS group_key, category AS group_name, * FROM lines
+    UNION ALL SELECT 'Country/Region', country_region, country_region, * FROM lines
+    UNION ALL SELECT 'Customer', CAST(customer_id AS VARCHAR), company, * FROM lines
+    UNION ALL SELECT 'Employee', CAST(employee_id AS VARCHAR), last_name, * FROM lines
+    UNION ALL SELECT 'Product', CAST(product_id AS VARCHAR), product_name, * FROM lines
+)
+SELECT report, group_key, max(group_name) AS group_name, count(*) AS line_count, sum(quantity) AS total_quantity,
+       sum(quantity * unit_price * (1 - discount)) AS revenue
+FROM entries GROUP BY report, group_key
+"""

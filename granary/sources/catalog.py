@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from granary.sources.files import materialize
+
 
 def _q(name: str) -> str:
     return ".".join(f"`{p}`" for p in name.split("."))
@@ -41,14 +43,6 @@ def create_table(spark: SparkSession, name: str, schema: str, location: str | No
     spark.sql(f"CREATE TABLE {_q(name)} ({schema}) USING parquet{loc}")
 
 
-def create_table_as(spark: SparkSession, name: str, df: DataFrame, location: str | None = None) -> None:
-    """Materialise a query as a table; with a location the table is external and keeps its files."""
-    writer = df.write.mode("overwrite").format("parquet")
-    if location:
-        writer = writer.option("path", location)
-    writer.saveAsTable(name)
-
-
 def create_view(df: DataFrame, name: str, scope: str = "session") -> None:
     """A session or global temporary view of a DataFrame."""
     if scope == "global":
@@ -85,9 +79,33 @@ def add_columns(spark: SparkSession, table: str, columns: str) -> None:
     spark.sql(f"ALTER TABLE {_q(table)} ADD COLUMNS ({columns})")
 
 
-def save_table(df: DataFrame, name: str, mode: str = "overwrite") -> None:
-    df.write.mode(mode).format("parquet").saveAsTable(name)
+def save_table(df: DataFrame, name: str, location: str | None = None) -> None:
+    """Publish ``df`` as a catalog table, replacing an earlier one of that name.
 
+    A managed table's files belong to the catalog and go with it; with a ``location`` the
+    table is external, and its files stay there when it is dropped.
+    """
+    writer = df.write.mode("overwrite").format("parquet")
+    (writer.option("path", location) if location else writer).saveAsTable(_q(name))
 
-def read_table_by_name(spark: SparkSession, name: str) -> DataFrame:
+
+def load_table(df: DataFrame, name: str) -> DataFrame:
+    """Empty the catalog table ``name`` and load ``df`` into it; the first load creates it.
+
+    The rows are written to a staging table first, so that a failure while they are computed
+    leaves the table as it was.
+    """
+    spark = df.sparkSession
+    staged = materialize(spark, df, "staging")
+    if spark.catalog.tableExists(name):
+        spark.sql(f"TRUNCATE TABLE {_q(name)}")
+        staged.select(spark.table(name).columns).write.insertInto(name)
+    else:
+        save_table(staged, name)
     return spark.table(name)
+
+
+def table_location(spark: SparkSession, name: str) -> str:
+    """The folder that holds a table's files."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_q(name)}").where("col_name = 'Location'")
+    return rows.first()["data_type"]

@@ -53,12 +53,12 @@ def read_text(spark: SparkSession, path: str, whole_file: bool = False) -> DataF
 
 
 def read_files(spark: SparkSession, path: str, content: bool = False,
-               glob: str | None = None) -> DataFrame:
+               glob: str | None = None, recursive: bool = False) -> DataFrame:
     """One row per file: path, modification time, length and, with ``content``, the bytes.
 
     Without content only the listing is read, which makes a cheap file manifest.
     """
-    reader = spark.read.format("binaryFile")
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", recursive)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     df = reader.load(path)

@@ -7,12 +7,17 @@ import os
 
 import pytest
 
-from granary.plans import (documents, maintenance, modelling, preparation, profiling, reports, text,
+from granary.plans import (documents, handover, loads, maintenance, modelling, preparation, profiling, reports, sales, text,
                            timeseries, warehouse)
 from tests.conftest import assert_same_rows, data_root, duck_for
 
 # (module, job function, reference SQL constant)
 PAIRS = [
+    (loads, "warehouse_full_load", "WAREHOUSE_FULL_LOAD_SQL"),
+    (loads, "published_table_lifecycle", "PUBLISHED_TABLE_LIFECYCLE_SQL"),
+    (handover, "feature_file_handover", "FEATURE_FILE_HANDOVER_SQL"),
+    (handover, "order_history_pages", "ORDER_HISTORY_PAGES_SQL"),
+    (sales, "sales_reports", "SALES_REPORTS_SQL"),
     (reports, "category_sales_by_month", "CATEGORY_SALES_BY_MONTH_SQL"),
     (reports, "top_priced_products", "TOP_PRICED_PRODUCTS_SQL"),
     (reports, "product_listings", "PRODUCT_LISTINGS_SQL"),
