@@ -45,15 +45,34 @@ def final_messages(log: DataFrame) -> DataFrame:
         F.max(F.when(F.col("event") == "message", F.coalesce("role", F.lit("user")))).alias("role"),
         F.min("step").alias("first_step"),
         F.max(F.when(anew, F.col("step"))).alias("from_step"),
-        F.max(F.when(F.col("event") == "regenerate", F.col("step"))).alias("cut"),
+        F.collect_list(F.when(F.col("event") == "regenerate", F.col("step"))).alias("cuts"),
         F.sort_array(F.collect_list(part)).alias("parts"),
     ).where("role is not null")
-    earlier = conversation.orderBy("message").rowsBetween(Window.unboundedPreceding, -1)
-    standing = messages.withColumn("cut", F.max("cut").over(earlier)).where("cut is null or first_step > cut")
+    started_anew = F.when(F.size("cuts") > 0, F.struct("message", "first_step", "cuts"))
+    standing = (messages.withColumn("restarts", F.sort_array(F.collect_list(started_anew).over(conversation)))
+                .where(~dropped(cuts_that_count(F.col("restarts")), F.col("message"), F.col("first_step"), F.lit(None))))
     text = F.array_join(F.transform(F.filter("parts", lambda p: p["step"] >= F.col("from_step")), lambda p: p["text"]), "")
     return standing.select("conv_id", "message", "role", text.alias("text"))
 
 
+def dropped(cuts: Column, message: Column, first_step: Column, by: Column) -> Column:
+    """Whether an earlier message was started anew after this one began (and before step ``by``, if any)."""
+    return F.exists(cuts, lambda c: (c["message"] < message) & (c["step"] > first_step) & F.coalesce(c["step"] < by, F.lit(True)))
+
+
+def cuts_that_count(restarts: Column) -> Column:
+    """The steps at which a message was started anew while it still stood: an array of message and step.
+
+    ``restarts`` has the messages that were, in order, with all such steps. Only earlier
+    messages can have dropped one, and theirs are known when its turn comes.
+    """
+    def add(known: Column, m: Column) -> Column:
+        valid = F.filter(m["cuts"], lambda step: ~dropped(known, m["message"], m["first_step"], step))
+        return F.concat(known, F.transform(valid, lambda step: F.struct(m["message"].alias("message"), step.alias("step"))))
+
+    return F.aggregate(restarts, F.array().cast("array<struct<message: bigint, step: int>>"), add)
+
+
 def escaped(text: Column) -> Column:
     r"""A text in which no control string can occur: ``<|`` becomes ``<\|``, ``<\|`` becomes ``<\\|``."""
     return F.regexp_replace(text, r"<(\\*)\|", r"<$1\\|")

@@ -154,7 +154,7 @@ def _find_block(index: DataFrame, items: list[tuple], window: int, slack: int) -
     frequency = {bytes(r["term"]): r["n"] for r in index.where("term is not null").groupBy("term").agg(F.sum("n").alias("n")).collect()}
     by_item: dict = {}
     for phrase in phrases(items, window, frequency):
-        by_item.setdefault(phrase.item, []).append(phrase)
+        by_item.setdefault((phrase.item, phrase.length), []).append(phrase)
     match_type = pa.list_(pa.struct([("item", pa.string()), ("start", pa.int32()), ("words", pa.int32()), ("exact", pa.bool_())]))
 
     def match(table: pa.Table) -> pa.Table:
@@ -166,11 +166,11 @@ def _find_block(index: DataFrame, items: list[tuple], window: int, slack: int) -
                 postings[term.as_py()] = positions.values.to_numpy()
         begins, sizes = places[:, 0], places[:, 1]
         found: list[list] = [[] for _ in begins]
-        for item, windows in by_item.items():
-            matches = [(*search(postings, phrase, slack), phrase.length) for phrase in windows]
+        for (item, length), windows in by_item.items():
+            matches = [search(postings, phrase, slack) for phrase in windows]
             for exact in (True, False):
-                starts = np.concatenate([at[same == exact] for at, same, _ in matches])
-                for start, words in spans(starts, matches[0][2]) if len(starts) else ():
+                starts = np.concatenate([at[same == exact] for at, same in matches])
+                for start, words in spans(starts, length) if len(starts) else ():
                     k = int(np.searchsorted(begins, start + slack, "right")) - 1
                     found[k].append((item, start - int(begins[k]), words, exact))
         return pa.table({

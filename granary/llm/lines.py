@@ -64,7 +64,8 @@ def drop_bitmaps(documents: DataFrame, min_length: int = 40, min_documents: int
 
     Returns ``doc_id`` and ``dropped``, an array of (word, bits) by word: bit ``i`` of word
     ``w`` stands for line ``64 * w + i``. Documents that lose nothing have no row. Rows
-    without a doc_id or text hold no lines and lose none.
+    without a doc_id or text hold no lines and lose none. Rows that share a doc_id count as one
+    document, and must be equal.
     """
     hashes = kept(line_hashes(documents.where("doc_id is not null"), min_length), "lines")
     going = hashes.join(shared_lines(hashes, min_documents), "hash").where("doc_id < keeper")

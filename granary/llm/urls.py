@@ -52,12 +52,13 @@ class Node:
     ``ends`` maps beginnings to rules.
     """
 
-    __slots__ = ("below", "ends", "paths")
+    __slots__ = ("below", "ends", "lengths", "paths")
 
     def __init__(self):
         self.below: dict[str, Node] = {}
         self.ends: dict[str, Rule] = {}
         self.paths: Node | None = None
+        self.lengths: set[int] = set()
 
     def down(self, steps: Iterable[str]) -> Node:
         node = self
@@ -75,7 +76,9 @@ def build_trie(rules: Iterable[Rule]) -> Node:
         host = root.down(reversed(rule.host.split(".")))
         host.paths = host.paths or Node()
         *whole, last = rule.path.split("/")
-        host.paths.down(whole).ends[last] = rule
+        place = host.paths.down(whole)
+        place.ends[last] = rule
+        place.lengths.add(len(last))
     return root
 
 
@@ -86,7 +89,8 @@ def _in_path(node: Node | None, path: str) -> Rule | None:
         if node is None:
             break
         if node.ends:
-            best = next((node.ends[segment[:k]] for k in range(len(segment), -1, -1) if segment[:k] in node.ends), best)
+            # Only beginnings as long as some rule's last segment can be one.
+            best = next((node.ends[segment[:k]] for k in sorted(node.lengths, reverse=True) if segment[:k] in node.ends), best)
         node = node.below.get(segment)
     return best
 
