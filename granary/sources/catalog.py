@@ -57,12 +57,13 @@ def create_persistent_view(spark: SparkSession, name: str, query: str) -> None:
 
 
 def table_over_files(spark: SparkSession, name: str, path: str, fmt: str = "parquet",
-                     options: dict | None = None) -> None:
-    """Register files in place as a table (nothing is copied)."""
+                     options: dict | None = None, schema: str | None = None) -> None:
+    """Register files in place as a table (nothing is copied), with a declared ``schema`` if given."""
     opts = ""
     if options:
         opts = " OPTIONS (" + ", ".join(f"'{k}' '{v}'" for k, v in options.items()) + ")"
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {_q(name)} USING {fmt}{opts} LOCATION '{path}'")
+    columns = f" ({schema})" if schema else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {_q(name)}{columns} USING {fmt}{opts} LOCATION '{path}'")
 
 
 def describe(spark: SparkSession, table: str) -> DataFrame:
