@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from granary.functions.json import only_object, parse_with_rescue
 from granary.sources import schemas
-from granary.streaming.ingest import read_evolving, run_batches, with_lineage
+from granary.streaming.ingest import list_in_fewer_tasks, read_evolving, run_batches, with_lineage
 from granary.streaming.medallion import Layers
 
 #: Fields that only later files have. The table gains their columns once some line brings them.
@@ -30,6 +30,7 @@ def order_channel_counts(spark: SparkSession, landing: str, root: str, trigger:
     counts as null; quantities that aren't numbers are left out of the sum.
     """
     layers = Layers(root)
+    list_in_fewer_tasks(spark)
     lines = spark.readStream.format("text").option("recursiveFileLookup", "true").option("lineSep", "\n").load(landing)
     objects = with_lineage(lines, landing).where(only_object(F.col("value"), "map<string,variant>").isNotNull())
     orders = objects.select("source_file", "receipt_time", parse_with_rescue(F.col("value"), schemas.LANDED_ORDER_FIELDS).alias("order"))
