@@ -80,7 +80,8 @@ def fingerprint_links(nodes: DataFrame, distance: int = 3) -> DataFrame:
         F.struct(F.lit(0).alias("half"), _first(F.col("ring"), equal + half).alias("key")),
         F.struct(F.lit(1).alias("half"), F.shiftleft(_first(F.col("ring"), equal), half).bitwiseOR(second).alias("key")),
     )).alias("at"), "start").select("node", "ring", "start", "at.*")
-    a, b = chains.alias("a"), chains.alias("b")
+    # Every node is in 32 rows here, which size estimates don't see: too many for a broadcast.
+    a, b = chains.hint("merge").alias("a"), chains.alias("b")
     differing = F.col("a.ring").bitwiseXOR(F.col("b.ring"))
     within = [F.bit_count(_first(differing, n)) <= allowed for allowed, n in budgets.items() if allowed]
     matched = F.col("a.node") < F.col("b.node")

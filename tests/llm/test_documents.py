@@ -76,6 +76,13 @@ def test_links_find_every_pair_within_the_distance(spark):
         assert {(r.a, r.b) for r in simhash.fingerprint_links(nodes, distance).collect()} == want
 
 
+def test_links_are_not_found_by_broadcasting_all_chains(spark, tmp_path):
+    spark.range(1000).selectExpr("id AS node", "xxhash64(id) AS fingerprint").write.parquet(str(tmp_path / "nodes"))
+    links = simhash.fingerprint_links(spark.read.parquet(str(tmp_path / "nodes")))
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_shared_lines_stay_in_the_last_document(corpus, nothing):
     docs, texts = corpus
     key = lambda line: line.strip(" \t\n\x0b\x0c\r").translate(LOWER)
