@@ -7,7 +7,7 @@ are letters, and any Unicode white space separates words.
 
 from __future__ import annotations
 
-from typing import Sequence
+from typing import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -80,6 +80,24 @@ def ngrams(toks: Column, n: int) -> Column:
     return F.when(F.size(toks) >= n, grams).otherwise(F.array().cast("array<string>"))
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once per row, also where ``use`` loops over it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def counts(items: Column) -> Column:
+    """The distinct strings of an array, sorted, each as a struct of ``value`` and ``count``."""
+    def last_places(s: Column) -> Column:
+        return F.filter(F.sequence(F.lit(1), F.greatest(F.size(s), F.lit(1))),
+                        lambda i: (i == F.size(s)) | (F.get(s, i) != F.get(s, i - 1)))
+
+    def runs(s: Column, ends: Column) -> Column:
+        return F.transform(ends, lambda end, k: F.struct(
+            F.get(s, end - 1).alias("value"), (end - F.coalesce(F.get(ends, k - 1), F.lit(0))).alias("count")))
+
+    return F.when(F.size(items) > 0, _with(F.sort_array(items), lambda s: _with(last_places(s), lambda ends: runs(s, ends))))
+
+
 # Suffix rules of the default stemmer, tried in order; the first that matches is removed.
 # A word keeps at least three letters before the removed suffix.
 STEM_SUFFIXES = ["ational", "tional", "ization", "fulness", "ousness", "iveness", "ements", "ement",

@@ -1,19 +1,21 @@
 """Text features over the document collection.
 
 Whole documents are processed: tokenising is a JVM regular expression per row,
-counting is an aggregate over (document, term) pairs (combined map-side, so a term
-found in every document never gathers its raw occurrences in one task), and the
-corpus vocabulary is bounded by the minimum document share, which makes it safe to
-broadcast once its size is checked.
+a document's terms are counted where it lies (so neither its text nor its terms are
+shuffled for that), and the corpus vocabulary is bounded by the minimum document
+share, which makes it safe to broadcast once its size is checked.
 """
 
 from __future__ import annotations
 
+from typing import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from granary.functions import text as tx
+from granary.sources.files import materialize
 from granary.sources.tables import read_table
 
 
@@ -50,6 +52,20 @@ def remove_stopwords(spark: SparkSession, folder: str, stopwords=STOPWORDS) -> D
     return d.select("doc_id", tx.remove_stopwords(F.col("text"), stopwords).alias("text_without_stopwords"))
 
 
+def counts_per_document(d: DataFrame, counted: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``counted`` finds in each row of ``d``, with the counts of rows that share a doc_id added up.
+
+    ``counted`` returns doc_id, further keys and ``count``. A text is counted where it lies, so
+    only what belongs to a shared doc_id is shuffled.
+    """
+    several = d.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select(F.col("doc_id").alias("shared_id"))
+    several = materialize(d.sparkSession, several, "shared_ids")
+    shares = F.col("doc_id").eqNullSafe(F.col("shared_id"))
+    alone, parts = counted(d.join(several, shares, "left_anti")), counted(d.join(several, shares, "left_semi"))
+    keys = [c for c in parts.columns if c != "count"]
+    return alone.unionByName(parts.groupBy(*keys).agg(F.sum("count").cast("int").alias("count")))
+
+
 def term_counts(d: DataFrame) -> DataFrame:
     """(doc_id, term, count) over every token of every document."""
     toks = d.select("doc_id", F.explode(tx.tokens(F.col("text"))).alias("term"))
@@ -75,13 +91,13 @@ def bag_of_words(spark: SparkSession, folder: str, min_df: float = 0.05) -> Data
 
 def ngram_counts(spark: SparkSession, folder: str, sizes=(2, 3)) -> DataFrame:
     """Counts of contiguous token bigrams and trigrams per document."""
-    d = documents(spark, folder).select("doc_id", tx.tokens(F.col("text")).alias("toks"))
-    parts = [d.select("doc_id", F.lit(n).alias("n"), F.explode(tx.ngrams(F.col("toks"), n)).alias("ngram"))
-             for n in sizes]
-    grams = parts[0]
-    for p in parts[1:]:
-        grams = grams.unionByName(p)
-    return grams.groupBy("doc_id", "n", "ngram").agg(F.count(F.lit(1)).cast("int").alias("count"))
+    def counted(rows: DataFrame) -> DataFrame:
+        toks = rows.select("doc_id", tx.tokens(F.col("text")).alias("toks"))
+        of_sizes = F.array(*(F.struct(F.lit(n).alias("n"), tx.counts(tx.ngrams(F.col("toks"), n)).alias("grams")) for n in sizes))
+        return toks.select("doc_id", F.explode(of_sizes).alias("of")).select("doc_id", "of.n", F.explode("of.grams").alias("x")).select(
+            "doc_id", "n", F.col("x.value").alias("ngram"), "x.count")
+
+    return counts_per_document(documents(spark, folder).select("doc_id", "text"), counted)
 
 
 def tf_idf(spark: SparkSession, folder: str, min_df: float = 0.05) -> DataFrame:

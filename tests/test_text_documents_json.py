@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from granary.functions import documents as doc
 from granary.functions import text as tx
 from granary.functions.json import parse_with_rescue
+from granary.plans import text as plans
 from granary.sources.schemas import LANDED_ORDER_FIELDS
 
 
@@ -24,6 +25,23 @@ def test_text_stats_example(spark):
     assert rows[2]["num_chars"] is None
 
 
+def test_terms_are_counted_where_their_text_lies(spark, tmp_path):
+    texts = [(1, "one two one two one"), (2, "two three"), (2, "two"), (None, "one one"), (None, "one"), (3, None), (4, "x")]
+    spark.createDataFrame(texts, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    rows = lambda df: {tuple(r)[:-1]: tuple(r)[-1] for r in df.collect()}
+    terms = {(1, "one"): 3, (1, "two"): 2, (2, "two"): 2, (2, "three"): 1, (None, "one"): 3}
+    assert rows(plans.bag_of_words(spark, str(tmp_path))) == terms
+    assert rows(plans.bag_of_words(spark, str(tmp_path), 0.25)) == {k: v for k, v in terms.items() if k[1] != "three"}
+    assert {k: round(w, 4) for k, w in rows(plans.tf_idf(spark, str(tmp_path), 0.25)).items()} == {
+        (1, "one"): 0.8321, (1, "two"): 0.5547, (2, "two"): 1.0, (None, "one"): 1.0}
+    grams = plans.ngram_counts(spark, str(tmp_path))
+    assert rows(grams) == {(1, 2, "one two"): 2, (1, 2, "two one"): 2, (1, 3, "one two one"): 2, (1, 3, "two one two"): 1,
+                           (2, 2, "two three"): 1, (None, 2, "one one"): 1}
+    # Only rows that share a doc_id are brought together.
+    plan = grams._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" in plan.split("Aggregate")[0] and plan.count("Aggregate") == 1
+
+
 def test_clean_text_keeps_accents_and_whitespace(spark):
     df = spark.createDataFrame([("Été 2024, déjà-vu! Straße\tNo.5",)], "t string")
     assert df.select(tx.clean_text(F.col("t"))).first()[0] == "été  déjàvu straße\tno"
