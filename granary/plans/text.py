@@ -68,24 +68,24 @@ def counts_per_document(d: DataFrame, counted: Callable[[DataFrame], DataFrame])
 
 def term_counts(d: DataFrame) -> DataFrame:
     """(doc_id, term, count) over every token of every document."""
-    toks = d.select("doc_id", F.explode(tx.tokens(F.col("text"))).alias("term"))
-    return toks.groupBy("doc_id", "term").agg(F.count(F.lit(1)).cast("int").alias("count"))
+    return counts_per_document(d.select("doc_id", "text"), lambda rows: rows.select(
+        "doc_id", F.explode(tx.counts(tx.tokens(F.col("text")))).alias("x")).select("doc_id", F.col("x.value").alias("term"), "x.count"))
 
 
 def vocabulary(counts: DataFrame, n_docs: int, min_df: float) -> DataFrame:
-    """(term, df) for terms present in at least ``min_df`` of the documents."""
+    """(term, df) for terms present in at least ``min_df`` of the documents.
+
+    It is written as a table, so that joins know how small it is and leave the counts where they are.
+    """
     df = counts.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    return df.where(F.col("df") >= F.lit(min_df * n_docs))
+    return materialize(counts.sparkSession, df.where(F.col("df") >= F.lit(min_df * n_docs)), "vocabulary")
 
 
 def bag_of_words(spark: SparkSession, folder: str, min_df: float = 0.05) -> DataFrame:
     """Token counts per document over the terms found in at least 5% of documents (long form)."""
     d = documents(spark, folder)
-    n = read_table(spark, folder, "documents").count()
     counts = term_counts(d)
-    vocab = vocabulary(counts, n, min_df).select("term")
-    # The vocabulary is small by construction; adaptive execution broadcasts it once its
-    # real size is known, and otherwise splits the partitions of very common terms.
+    vocab = vocabulary(counts, d.count(), min_df).select("term")
     return counts.join(vocab, "term", "left_semi").select("doc_id", "term", "count")
 
 

@@ -42,6 +42,14 @@ def test_terms_are_counted_where_their_text_lies(spark, tmp_path):
     assert "LeftAnti" in plan.split("Aggregate")[0] and plan.count("Aggregate") == 1
 
 
+@pytest.mark.parametrize("job", ["bag_of_words"])
+def test_vocabulary_comes_to_the_counts(spark, tmp_path, job):
+    spark.createDataFrame([(1, "one two"), (2, "two")], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    plan = getattr(plans, job)(spark, str(tmp_path))._jdf.queryExecution()
+    assert plan.optimizedPlan().toString().count("Aggregate") == 1  # only for rows that share a doc_id
+    assert "SortMergeJoin" not in plan.executedPlan().toString()
+
+
 def test_clean_text_keeps_accents_and_whitespace(spark):
     df = spark.createDataFrame([("Été 2024, déjà-vu! Straße\tNo.5",)], "t string")
     assert df.select(tx.clean_text(F.col("t"))).first()[0] == "été  déjàvu straße\tno"
