@@ -103,7 +103,7 @@ def ngram_counts(spark: SparkSession, folder: str, sizes=(2, 3)) -> DataFrame:
 def tf_idf(spark: SparkSession, folder: str, min_df: float = 0.05) -> DataFrame:
     """Term frequency x (ln((1 + n) / (1 + df)) + 1), L2-normalised per document, over the vocabulary."""
     d = documents(spark, folder)
-    n = read_table(spark, folder, "documents").count()
+    n = d.count()
     counts = term_counts(d)
     vocab = vocabulary(counts, n, min_df)
     idf = vocab.select("term", (F.log((F.lit(1.0 + n)) / (F.col("df") + 1)) + 1).alias("idf"))

@@ -42,7 +42,7 @@ def test_terms_are_counted_where_their_text_lies(spark, tmp_path):
     assert "LeftAnti" in plan.split("Aggregate")[0] and plan.count("Aggregate") == 1
 
 
-@pytest.mark.parametrize("job", ["bag_of_words"])
+@pytest.mark.parametrize("job", ["bag_of_words", "tf_idf"])
 def test_vocabulary_comes_to_the_counts(spark, tmp_path, job):
     spark.createDataFrame([(1, "one two"), (2, "two")], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
     plan = getattr(plans, job)(spark, str(tmp_path))._jdf.queryExecution()
