@@ -144,6 +144,21 @@ def product_likeness(lines: DataFrame) -> DataFrame:
     return counts.join(sizes("product_id"), "product_id").join(sizes("other_id"), "other_id").select("product_id", "other_id", likeness.alias("likeness"))
 
 
+#: Scores of customers for products that one task adds up at a time.
+SCORES_PER_TASK = 1_000_000
+
+
+def customer_scores(lines: DataFrame, likeness: DataFrame, parts: int) -> DataFrame:
+    """Each customer's score for each product like those bought, and whether the customer has it.
+
+    A customer's purchases are brought together first, in ``parts`` partitions, so the scores
+    are added up where they arise and stay there.
+    """
+    bought = lines.select("customer_id", "product_id").repartition(parts, "customer_id").distinct()
+    has = F.max(F.col("product_id") == F.col("other_id"))
+    return bought.join(likeness, "product_id").groupBy("customer_id", "other_id").agg(F.round(F.sum("likeness"), 9).alias("score"), has.alias("has"))
+
+
 def customer_recommendations(spark: SparkSession, folder: str, count: int = 10, path: str | None = None) -> DataFrame:
     """The products on sale that sell most closely together with those a customer has, without these.
 
@@ -152,9 +167,8 @@ def customer_recommendations(spark: SparkSession, folder: str, count: int = 10,
     lines = read_table(spark, folder, "order_lines").select("customer_id", "order_id", "product_id").where("product_id IS NOT NULL")
     on_sale = read_table(spark, folder, "products").where("NOT coalesce(discontinued, false)").select(F.col("product_id").alias("other_id")).distinct()
     likeness = written(product_likeness(lines.drop("customer_id")).join(on_sale, "other_id", "left_semi"), None, "product_likeness")
-    bought = lines.select("customer_id", "product_id").distinct()
-    has = F.max(F.col("product_id") == F.col("other_id"))
-    scores = bought.join(likeness, "product_id").groupBy("customer_id", "other_id").agg(F.round(F.sum("likeness"), 9).alias("score"), has.alias("has"))
+    customers = lines.agg(F.approx_count_distinct("customer_id")).first()[0]
+    scores = customer_scores(lines, likeness, 1 + customers * on_sale.count() // SCORES_PER_TASK)
     best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "other_id")
     ranked = scores.where("NOT has AND score > 0").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= count)
     return written(ranked.select("customer_id", "rank", F.col("other_id").alias("product_id"), "score"), path, "customer_recommendations")

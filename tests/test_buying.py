@@ -25,6 +25,16 @@ def test_job_matches_sql(spark, job, folder):
     assert_same_rows(getattr(buying, job)(spark, path).collect(), want)
 
 
+def test_scores_stay_with_their_customer(spark):
+    lines = spark.createDataFrame([(1, 1), (1, 1), (1, 2), (2, 2)], "customer_id bigint, product_id bigint")
+    likeness = spark.createDataFrame([(1, 1, 1.0), (1, 3, 0.5), (2, 2, 1.0), (2, 3, 0.25)], "product_id bigint, other_id bigint, likeness double")
+    scores = buying.customer_scores(lines, F.broadcast(likeness), 3)
+    assert_same_rows(scores.collect(), [(1, 1, 1.0, True), (1, 2, 1.0, True), (1, 3, 0.75, False), (2, 2, 1.0, True), (2, 3, 0.25, False)])
+    plan = scores._jdf.queryExecution().sparkPlan().toString() + scores._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning(customer_id") and "other_id#" not in "".join(
+        line for line in plan.split("\n") if "hashpartitioning" in line)
+
+
 @pytest.mark.parametrize("same_moment", [False, True])
 def test_running_totals_match_a_plain_loop(spark, same_moment):
     chance = random.Random(5)
