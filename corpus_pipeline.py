@@ -56,10 +56,14 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Encode what is left: doc_id, lang, source, ids (packed unsigned 32-bit integers) and n_tokens."""
-    ids = pieces.encoded(F.col("text"), pieces.read_model(), decode=False)["ids"]
-    return docs.select("doc_id", "lang", "source", ids.alias("ids")).withColumn(
-        "n_tokens", (F.octet_length("ids") / 4).cast("long"))
+    """Encode what is left, and decode it again: what a model trained on it will have seen.
+
+    Returns doc_id, lang, source, ids (packed unsigned 32-bit integers), n_tokens and decoded,
+    the text that the ids stand for.
+    """
+    tokens = docs.select("doc_id", "lang", "source", pieces.encoded(F.col("text"), pieces.read_model()).alias("tokens"))
+    return tokens.select("doc_id", "lang", "source", "tokens.ids", (F.octet_length("tokens.ids") / 4).cast("long").alias("n_tokens"),
+                         F.col("tokens.text").alias("decoded"))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

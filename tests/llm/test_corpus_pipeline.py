@@ -37,6 +37,7 @@ def test_stages_keep_clean_documents_and_drop_the_rest(spark, tmp_path):
     assert not wrong and sorted(r.text for r in left) == sorted(clean)
     tokens = corpus_pipeline.run(spark, str(tmp_path))
     assert tokens.count() == len(clean) and tokens.where("n_tokens < 100").count() == 0
+    assert sorted(r.decoded for r in tokens.collect()) == sorted(clean)
 
 
 def test_no_documents(spark, tmp_path):
