@@ -101,9 +101,10 @@ def near_duplicates(documents: DataFrame, distance: int = 3, shingle: int = 3) -
     prints = kept(documents.select("doc_id", fingerprint(F.col("text"), shingle).alias("fingerprint")), "fingerprints")
     nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
     reached = components(fingerprint_links(nodes.where("node is not null"), distance))
-    labelled = nodes.join(reached, "node", "left").select(
+    # All documents are in these joins; their files are small, but not what a broadcast makes of them.
+    labelled = nodes.hint("merge").join(reached, "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component_id"))
-    return prints.join(labelled, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return prints.hint("merge").join(labelled, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

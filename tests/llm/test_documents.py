@@ -83,6 +83,11 @@ def test_links_are_not_found_by_broadcasting_all_chains(spark, tmp_path):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_groups_are_not_handed_out_by_broadcasting_all_documents(corpus):
+    plan = simhash.near_duplicates(corpus[0])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("SortMergeJoin") == 2 and "Broadcast" not in plan
+
+
 def test_shared_lines_stay_in_the_last_document(corpus, nothing):
     docs, texts = corpus
     key = lambda line: line.strip(" \t\n\x0b\x0c\r").translate(LOWER)
