@@ -8,11 +8,16 @@ can be saved next to the output and applied to new rows or to a stream.
 
 from __future__ import annotations
 
+import functools
 import json
 import math
+import operator
 from dataclasses import dataclass, field
 from typing import Sequence
 
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -311,69 +316,106 @@ def stratified_split(df: DataFrame, label: str, id_col: str, test: float, seed:
 # ---- exact nearest-neighbour means -----------------------------------------------------
 
 
-def _sq_distance(features, left: str, right: str) -> Column:
-    total = F.lit(0.0)
-    for f in features:
-        d = F.col(f"{left}{f}").cast("double") - F.col(f"{right}{f}").cast("double")
-        total = total + d * d
-    return total
+def nearest_rows(at: np.ndarray, points: np.ndarray, bounds: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Squared distances and row numbers of the k rows of ``at`` nearest to each point.
+
+    Equal distances go to the earlier row. Rows farther than a point's bound (a squared
+    distance) may be left out; places without a row have infinite distance.
+
+    Rows that differ in the first column alone form a line. On each line the nearest rows
+    stand beside the point's place in its order, and lines beyond the k-th distance are passed over.
+    """
+    distances, rows = np.full((len(points), k), np.inf), np.full((len(points), k), len(at))
+    lines: dict[tuple, np.ndarray] = {}
+    for line, members in _lines(at).items():
+        # Of equal values, the earlier row comes first when walking up from a place, and when walking down.
+        lines[line] = np.stack([members[np.lexsort((members, at[members, 0]))], members[np.lexsort((-members, at[members, 0]))]])
+    steps = np.arange(k)
+    for own, members in _lines(points).items():
+        offsets = sorted((sum((a - b) ** 2 for a, b in zip(line, own)), line) for line in lines)
+        for offset, line in offsets:
+            near = members[np.minimum(distances[members, -1], bounds[members]) >= offset * (1 - 1e-12)]
+            if not len(near):
+                break
+            up, down = lines[line]
+            place = np.searchsorted(at[up, 0], points[near, 0])[:, None]
+            beside = np.hstack([place + steps, place - 1 - steps])
+            inside = (beside >= 0) & (beside < len(up))
+            beside = np.clip(beside, 0, len(up) - 1)
+            found = np.hstack([up[beside[:, :k]], down[beside[:, k:]]])
+            apart = (at[found, 0] - points[near, :1]) ** 2
+            for a, b in zip(line, own):
+                apart += (a - b) ** 2
+            apart = np.hstack([distances[near], np.where(inside, apart, np.inf)])
+            found = np.hstack([rows[near], np.where(inside, found, len(at))])
+            best = np.lexsort((found, apart), axis=-1)[:, :k]
+            distances[near], rows[near] = np.take_along_axis(apart, best, 1), np.take_along_axis(found, best, 1)
+    return distances, rows
+
+
+def _lines(points: np.ndarray) -> dict[tuple, np.ndarray]:
+    """Row numbers by the values of all columns but the first."""
+    if not len(points):
+        return {}
+    order = np.lexsort(points.T)
+    others = points[order, 1:]
+    starts = np.flatnonzero(np.append(True, (others[1:] != others[:-1]).any(axis=1)))
+    return {tuple(others[start].tolist()): members for start, members in zip(starts, np.split(order, starts[1:]))}
 
 
 def knn_mean(donors: DataFrame, queries: DataFrame, id_col: str, target: str, features, k: int = 5,
-             rows_per_bucket: int = 64) -> DataFrame:
+             rows_per_bucket: int = 20_000) -> DataFrame:
     """(id, mean target of the k nearest donors) for every query row, exactly.
 
-    Donors are bucketed on the leading feature. A first search over a query's own and
-    neighbouring buckets (widened until k donors are seen) gives an upper bound r on its
-    k-th neighbour distance; any donor whose leading feature differs by more than r is
-    farther than r, so the exact neighbours lie in the band of buckets within r. Only
-    (query, donor) pairs inside that band are formed; ties at equal distance go to the
-    smaller donor id. Every step is a bucket equi-join and a per-query top-k.
+    Donors are cut into ranges of the leading feature with about ``rows_per_bucket`` rows. A
+    query is searched for in its own range first; only if its k-th distance reaches over the
+    range's ends, the ranges within that distance are searched too. Equal donors beyond the
+    k-th and equal queries are not searched again. Ties at equal distance go to the smaller
+    donor id. The features after the leading one should have few distinct combinations, as
+    the work for a query can grow with these. Rows that lack a feature neither give nor get a mean.
     """
-    lead = features[0]
-    d = donors.select(F.col(id_col).alias("d_id"), F.col(target).cast("double").alias("d_y"),
-                      *[F.col(f).cast("double").alias(f"d_{f}") for f in features])
-    q = queries.select(F.col(id_col).alias("q_id"), *[F.col(f).cast("double").alias(f"q_{f}") for f in features])
-    n, lo, hi = d.agg(F.count(F.lit(1)), F.min(f"d_{lead}"), F.max(f"d_{lead}")).first()
+    spark = donors.sparkSession
+    names = [f"f{i}" for i in range(len(features))]
+    usable = functools.reduce(operator.and_, (present(F.col(n)) for n in names))
+
+    def placed(df: DataFrame, *columns: Column) -> DataFrame:
+        return df.select(F.col(id_col).alias("id"), *columns,
+                         *[F.col(f).cast("double").alias(n) for f, n in zip(features, names)])
+
+    equal = F.row_number().over(Window.partitionBy(*names).orderBy("id"))
+    d = placed(donors, F.col(target).cast("double").alias("y")).where(usable)
+    d = materialize(spark, d.withColumn("_r", equal).where(F.col("_r") <= k).drop("_r"), "knn_donors")
+    q = placed(queries)
+    n = d.count()
     if not n:
-        return q.select(F.col("q_id").alias(id_col), F.lit(None).cast("double").alias("mean"))
-    width = max((hi - lo) * rows_per_bucket / n, 1e-9)
-    d = d.withColumn("bucket", F.floor((F.col(f"d_{lead}") - F.lit(lo)) / F.lit(width)).cast("bigint"))
-    q = q.withColumn("q_bucket", F.floor((F.col(f"q_{lead}") - F.lit(lo)) / F.lit(width)).cast("bigint"))
-    top_bucket = int((hi - lo) / width) + 1
-    by_distance = Window.partitionBy("q_id").orderBy("dist2", "d_id")
-
-    def candidates(qs: DataFrame, first: Column, last: Column) -> DataFrame:
-        spans = qs.select("*", F.explode(F.sequence(first, last)).alias("bucket"))
-        return spans.join(d, "bucket").withColumn("dist2", _sq_distance(features, "d_", "q_"))
-
-    # Upper bound on each query's k-th distance, widening the bucket span where needed.
-    # Each round's results are written as tables, so plans (and the optimizer's size
-    # estimates, which a checkpoint would carry forward) stay small however many rounds run.
-    spark = d.sparkSession
-    d = materialize(spark, d, "knn_donors")
-    found_parts, pending, span = [], materialize(spark, q, "knn_queries"), 1
-    while True:
-        near = candidates(pending, F.col("q_bucket") - span, F.col("q_bucket") + span)
-        kth = near.withColumn("_r", F.row_number().over(by_distance)).where(F.col("_r") == k) \
-            .select("q_id", F.col("dist2").alias("r2"))
-        kth = materialize(spark, kth, "knn_bounds")
-        found_parts.append(pending.join(kth, "q_id"))
-        pending = materialize(spark, pending.join(kth, "q_id", "left_anti"), "knn_pending")
-        if span > top_bucket or pending.count() == 0:
-            break
-        span *= 2
-    bounds = found_parts[0]
-    for part in found_parts[1:]:
-        bounds = bounds.unionByName(part)
-    if pending.count():
-        # Still fewer than k donors seen (a query far outside the donors' range, or fewer
-        # than k donors in all): such queries search every bucket.
-        bounds = bounds.unionByName(pending.withColumn("r2", F.lit(float("inf"))))
-    r = F.sqrt("r2")
-    band_lo = F.greatest(F.floor((F.col(f"q_{lead}") - r - F.lit(lo)) / F.lit(width)), F.lit(0)).cast("bigint")
-    band_hi = F.least(F.floor((F.col(f"q_{lead}") + r - F.lit(lo)) / F.lit(width)), F.lit(top_bucket)).cast("bigint")
-    exact = candidates(bounds, band_lo, band_hi).where(F.col("dist2") <= F.col("r2"))
-    nearest = exact.withColumn("_r", F.row_number().over(by_distance)).where(F.col("_r") <= k)
-    means = nearest.groupBy("q_id").agg(F.avg("d_y").alias("mean")).withColumnRenamed("q_id", id_col)
-    return materialize(spark, means, "knn_means")
+        return q.select(F.col("id").alias(id_col), F.lit(None).cast("double").alias("mean"))
+    buckets = math.ceil(n / rows_per_bucket)
+    edges = d.approxQuantile("f0", [i / buckets for i in range(1, buckets)] or [0.5], 0.1 / buckets)
+    splits = [-math.inf, *sorted(set(edges)), math.inf]
+
+    def bucketed(df: DataFrame, **columns: str) -> DataFrame:
+        return Bucketizer(splitsArray=[splits] * len(columns), inputCols=list(columns.values()), outputCols=list(columns)).transform(df)
+
+    def search(points: pa.Table, donors: pa.Table) -> pa.Table:
+        donors = donors.sort_by("id")
+        at, wanted = (np.column_stack([t[n].to_numpy() for n in names]) for t in (donors, points))
+        distances, rows = nearest_rows(at, wanted, points["bound"].to_numpy(), k)
+        found = np.isfinite(distances)
+        near = pa.StructArray.from_arrays(
+            [pa.array(distances[found]), *(donors[c].combine_chunks().take(pa.array(rows[found])) for c in ("id", "y"))], ["distance", "id", "y"])
+        ends = pa.array(np.append(0, np.cumsum(found.sum(axis=1))), pa.int32())
+        return pa.table([*(points[n] for n in names), pa.array(distances[:, -1]), pa.ListArray.from_arrays(ends, near)], [*names, "bound", "near"])
+
+    by_bucket = bucketed(d, bucket="f0").groupBy("bucket")
+    schema = (", ".join(f"{n} double" for n in names)
+              + f", bound double, near array<struct<distance: double, id: {d.schema['id'].dataType.simpleString()}, y: double>>")
+    points = q.where(usable).select(*names).distinct().withColumn("bound", F.lit(math.inf))
+    own = materialize(spark, bucketed(points, bucket="f0").groupBy("bucket").cogroup(by_bucket).applyInArrow(search, schema), "knn_nearest")
+    reach = F.sqrt("bound") * (1 + 1e-12)
+    band = bucketed(own.withColumns({"low": F.col("f0") - reach, "high": F.col("f0") + reach}), own="f0", first="low", last="high")
+    beyond = (band.select(*names, "bound", "own", F.explode(F.sequence(F.col("first").cast("int"), F.col("last").cast("int"))).alias("bucket"))
+              .where("bucket != own").withColumn("bucket", F.col("bucket").cast("double")))
+    found = own.unionByName(beyond.groupBy("bucket").cogroup(by_bucket).applyInArrow(search, schema))
+    near = q.join(found, names).groupBy("id").agg(F.slice(F.array_sort(F.flatten(F.collect_list("near"))), 1, k).alias("near"))
+    total = F.aggregate("near", F.lit(0.0), lambda so_far, x: so_far + x["y"])
+    return materialize(spark, near.select(F.col("id").alias(id_col), (total / F.size("near")).alias("mean")), "knn_means")

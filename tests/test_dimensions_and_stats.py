@@ -150,6 +150,16 @@ def test_exact_nearest_neighbour_means_match_brute_force(spark):
         assert got[qid] == pytest.approx(sum(t[3] for t in ranked) / 5)
 
 
+def test_nearest_neighbours_of_common_values_are_not_all_paired(spark):
+    point = ("8.05D AS x", "0 AS z")
+    donors = spark.range(20_000).selectExpr("id", *point, "double(id) AS y")
+    found = features.knn_mean(donors, spark.range(20_000, 40_000).selectExpr("id", *point), "id", "y", ["x", "z"], k=5)
+    assert found.selectExpr("count(*)", "min(mean)", "max(mean)").first()[:] == (20_000, 2.0, 2.0)
+    at = np.array([[8.05, 0.0]] * 7 + [[8.0, 1.0], [9.0, 0.0]])
+    distances, rows = features.nearest_rows(at, np.array([[8.05, 0.0], [9.0, 0.0]]), np.full(2, np.inf), 3)
+    assert rows.tolist() == [[0, 1, 2], [8, 0, 1]] and distances[0].tolist() == [0, 0, 0]
+
+
 def test_joint_power_fit_equals_separate_fits(spark):
     rnd = random.Random(13)
     xs = [rnd.lognormvariate(1.5, 0.8) for _ in range(150)] + [0.0, -2.5, None]
