@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -182,6 +183,27 @@ def test_no_passage_at_the_limit_of_similarity_is_missed(spark):
     assert {(r.doc_id, r.other) for r in rows} == pairs
 
 
+def test_parts_of_many_pairs_are_found_together():
+    rng, sizes = np.random.default_rng(4), passages.sizes_for(50, 0.8)
+    mine = [rng.integers(0, 2**32, n, np.uint32) for n in (0, 30, 46, 200, 250, 46)]
+    theirs = [x.copy() for x in mine]
+    theirs[3][60:140] = 7  # leaves two parts
+    theirs[4][:] = mine[3][:1]  # like the text before it, not like its own
+    sides = [passages.numbered([x.astype("<u4").tobytes() for x in side]) for side in (mine, theirs)]
+    # Up to five shingles beside a part leave the similarity at its limit or above.
+    want = [[], [], [(0, 49)], [(0, 68), (135, 203)], [], [(0, 49)]]
+    assert passages.shared_parts(*sides, len(mine), sizes) == want
+
+
+def test_words_are_hashed_alike_in_all_texts():
+    texts = ["", "One  two,\nthree", " - ", "three one\té", None, "TWO"]
+    texts = [passages.spaced(text) for text in texts]
+    hashes, sizes = passages.word_hashes(texts)
+    one, two, three, *rest = hashes.tolist()
+    assert sizes.tolist() == [passages.count_words(text) for text in texts] == [0, 3, 0, 3, 0, 1] and len({one, two, three, rest[2]}) == 4
+    assert rest == [three, one, rest[2], two]
+
+
 def test_quality_measures_and_verdicts(corpus, nothing, spark):
     docs, texts = corpus
     found = {r.doc_id: r.quality for r in quality.judged(docs).collect()}
