@@ -6,6 +6,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -262,3 +263,11 @@ def test_pieces_equal_the_library(spark, corpus):
         ids = library.encode(r.text or "", add_bos=True, add_eos=True)
         assert [int.from_bytes(r.e.ids[k:k + 4], "little") for k in range(0, len(r.e.ids), 4)] == ids
         assert r.e.text == library.decode(ids)
+
+
+def test_encoded_texts_leave_a_worker_group_by_group():
+    texts = [prose(k, 60_000) for k in range(12)]
+    batches = iter([pa.array([*texts, None])])
+    found = list(pieces.encoded_groups(batches, pieces.read_model()))
+    assert [x for part in found for x in part.field("text").to_pylist()] == [*texts, ""]
+    assert max(sum(map(len, part.field("text").to_pylist())) for part in found) < pieces.GROUP_CHARS + max(map(len, texts))
